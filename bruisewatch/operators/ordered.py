@@ -27,6 +27,14 @@ def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(n) for n in names]
 
 
+def _join_back(local: DataFrame, small: DataFrame, part: Sequence[str]) -> DataFrame:
+    """Join a per-chunk table back onto the rows; null keys match each other."""
+    renamed = small.select(*[F.col(c).alias(f"_j_{c}") for c in part],
+                           *[c for c in small.columns if c not in part])
+    cond = [local[c].eqNullSafe(renamed[f"_j_{c}"]) for c in part]
+    return local.join(renamed, cond, "inner").drop(*[f"_j_{c}" for c in part])
+
+
 def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: str,
                  sums: dict[str, Column]) -> DataFrame:
     """Add inclusive running sums of expressions along each series.
@@ -41,7 +49,7 @@ def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk
     totals = df.groupBy(*part).agg(*[F.sum(e).alias(f"_t_{n}") for n, e in sums.items()])
     cw = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(_UNB, -1)
     offsets = totals.select(*part, *[F.sum(f"_t_{n}").over(cw).alias(f"_o_{n}") for n in sums])
-    out = local.join(offsets, part, "inner")
+    out = _join_back(local, offsets, part)
     out = out.withColumns({n: F.col(f"_rs_{n}") + F.coalesce(F.col(f"_o_{n}"), F.lit(0))
                            for n in sums})
     return out.drop(*[f"_rs_{n}" for n in sums], *[f"_o_{n}" for n in sums])
@@ -78,7 +86,7 @@ def with_neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str], chu
     edges = df.groupBy(*part).agg(edge.alias("_edge"))
     cw = Window.partitionBy(*keys).orderBy(chunk)
     carried = edges.select(*part, shift("_edge").over(cw).alias("_carry"))
-    out = local.join(carried, part, "inner")
+    out = _join_back(local, carried, part)
     return out.withColumn(name, F.coalesce(F.col(name), F.col("_carry"))).drop("_carry")
 
 
@@ -110,7 +118,7 @@ def with_last_valid(df: DataFrame, keys: Sequence[str], order: Sequence[str], ch
     edges = df.groupBy(*part).agg(*[edge_fn(p).alias(f"_e_{c}") for c, p in packs.items()])
     carried = edges.select(*part, *[F.last(f"_e_{c}", ignorenulls=True).over(cw).alias(f"_k_{c}")
                                     for c in cols])
-    out = local.join(carried, part, "inner")
+    out = _join_back(local, carried, part)
     out = out.withColumns({f"{prefix}{c}": F.coalesce(F.col(f"{prefix}{c}"), F.col(f"_k_{c}"))
                            for c in cols})
     return out.drop(*[f"_k_{c}" for c in cols])
@@ -149,7 +157,7 @@ def with_surroundings(df: DataFrame, keys: Sequence[str], order_col: str, chunk:
           for c in cols],
         *[F.last(f"_emin_{c}", ignorenulls=True).over(down.rowsBetween(_UNB, -1)).alias(f"_ka_{c}")
           for c in cols])
-    out = local.join(carried, part, "inner")
+    out = _join_back(local, carried, part)
     out = out.withColumns({
         next_name: F.coalesce(F.col(next_name), F.col("_knext")),
         **{f"_before_{c}": F.coalesce(F.col(f"_before_{c}"), F.col(f"_kb_{c}")) for c in cols},
