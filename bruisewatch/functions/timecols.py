@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def epoch_micros(col: str | Column) -> Column:
     """Microseconds since 1970-01-01 00:00:00 of a TIMESTAMP_NTZ column."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH, F.col(col) if isinstance(col, str) else col)
+    return F.timestamp_diff("MICROSECOND", _epoch(), F.col(col) if isinstance(col, str) else col)
 
 
 def from_micros(us: str | Column) -> Column:
     """TIMESTAMP_NTZ from microseconds since the epoch."""
-    return F.timestamp_add("MICROSECOND", F.col(us) if isinstance(us, str) else us, _EPOCH)
+    return F.timestamp_add("MICROSECOND", F.col(us) if isinstance(us, str) else us, _epoch())
 
 
 def seconds_between(start: str | Column, end: str | Column) -> Column:

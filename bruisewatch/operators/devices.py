@@ -100,19 +100,31 @@ def unregistered_devices(messages: DataFrame, registry: DataFrame) -> DataFrame:
                                     F.max("arrival_seq").alias("last_seq"))
 
 
+def with_sessions(rows: DataFrame, key: str = "address", time_col: str = "received_at",
+                  chunk_us: int = PACKET_CHUNK_US) -> DataFrame:
+    """Add ``session``: a device's rows numbered into sessions from 0.
+
+    Rows are ordered by time, then counter; a session starts at the first row
+    and wherever the counter does not increase (a restart after reconnecting).
+    """
+    order = [time_col, "packet_id"]
+    d = rows.withColumn("_chunk", time_chunk(time_col, chunk_us))
+    d = with_neighbour(d, [key], order, "_chunk", [], "previous", "_prev")
+    start = (F.col("_prev").isNull() | (F.col("packet_id") <= F.col("_prev")["packet_id"])).cast("long")
+    d = running_sums(d.withColumn("_start", start), [key], order, "_chunk", {"_session": F.col("_start")})
+    return d.withColumn("session", (F.col("_session") - 1).cast("int")).drop("_prev", "_start", "_session",
+                                                                            "_chunk")
+
+
 def packet_sessions(decoded: DataFrame, chunk_us: int = PACKET_CHUNK_US) -> DataFrame:
     """Split each device's packets into sessions at counter restarts.
 
-    A session starts at the first packet and wherever the counter does not
-    increase. Returns one row per address and session with its time span,
-    packets received and packets missing from the counter's gaps.
+    Returns one row per address and session with its time span, packets
+    received and packets missing from the counter's gaps (within a session
+    the counter only increases, so its range gives the packets sent).
     """
-    order = ["received_at", "packet_id"]
-    d = decoded.select("address", *order).withColumn("_chunk", time_chunk("received_at", chunk_us))
-    d = with_neighbour(d, ["address"], order, "_chunk", [], "previous", "_prev")
-    start = (F.col("_prev").isNull() | (F.col("packet_id") <= F.col("_prev")["packet_id"])).cast("long")
-    d = running_sums(d.withColumn("_start", start), ["address"], order, "_chunk", {"_session": F.col("_start")})
-    return d.groupBy("address", (F.col("_session") - 1).cast("int").alias("session")).agg(
+    d = with_sessions(decoded.select("address", "received_at", "packet_id"), chunk_us=chunk_us)
+    return d.groupBy("address", "session").agg(
         F.min("received_at").alias("first_time"), F.max("received_at").alias("last_time"),
         F.count(F.lit(1)).alias("received"),
         (F.max("packet_id") - F.min("packet_id") + 1 - F.count(F.lit(1))).alias("missing"))

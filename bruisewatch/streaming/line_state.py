@@ -1,0 +1,33 @@
+"""Per-device production-line state for the streaming message ingestion.
+
+Kept in its own module with only pandas imports, because Python workers
+import it to run the state function.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql.streaming.state import GroupState
+
+# Topic kind of a line assignment message.
+LINE_KIND = "prod_line"
+
+
+def track_line(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Tag a device's motion messages with the line in force when each arrived.
+
+    State is the device's current line and the last sequence number seen.
+    Rows of one micro-batch are applied in arrival order; an assignment never
+    changes rows that arrived before it.
+    """
+    rows = pd.concat(list(batches), ignore_index=True).sort_values("arrival_seq", kind="mergesort")
+    current = state.get[0] if state.exists else rows["_registered_line"].iloc[0]
+    is_assignment = rows["_kind"] == LINE_KIND
+    labels = rows["_label"].where(is_assignment, None)
+    in_force = labels.ffill().where(labels.ffill().notna(), current)
+    state.update((in_force.iloc[-1], int(rows["arrival_seq"].max())))
+    motion = rows.loc[~is_assignment, ["arrival_seq", "topic", "payload", "address"]].copy()
+    motion["production_line"] = in_force[~is_assignment].to_numpy()
+    yield motion
