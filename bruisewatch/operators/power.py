@@ -52,11 +52,12 @@ def trailing_means(rows: DataFrame, keys: Sequence[str], order: Sequence[str], c
         sums[f"_s_{out}"] = F.col(c).cast(_DEC)
         sums[f"_n_{out}"] = F.col(c).isNotNull().cast("long")
     r = running_sums(rows, keys, order, chunk, sums).withColumn(pos, F.col("_rows") - 1)
-    earlier = r.select(*keys, (F.col(pos) + size).alias("_at"),
+    # The prefix sums ``size`` rows back, keyed by the position they serve.
+    earlier = r.select(*[F.col(k).alias(f"_e_{k}") for k in keys], (F.col(pos) + size).alias("_at"),
                        *[F.col(f"_s_{o}").alias(f"_ps_{o}") for o in cols],
                        *[F.col(f"_n_{o}").alias(f"_pn_{o}") for o in cols])
-    cond = [r[k].eqNullSafe(earlier[k]) for k in keys] + [r[pos] == earlier["_at"]]
-    joined = r.join(earlier, cond, "left").drop(*[earlier[k] for k in keys]).drop("_at")
+    cond = [F.col(k).eqNullSafe(F.col(f"_e_{k}")) for k in keys] + [F.col(pos) == F.col("_at")]
+    joined = r.join(earlier, cond, "left").drop(*[f"_e_{k}" for k in keys], "_at")
     means = {}
     for o in cols:
         s = F.col(f"_s_{o}") - F.coalesce(F.col(f"_ps_{o}"), F.lit(0))

@@ -293,3 +293,118 @@ def contact_patch(spark: SparkSession, data_dir: str, resolution: int = 60) -> D
     """Sphere triangles covering the hardest hit of each recording."""
     samples = hardest_samples(_recordings(spark, data_dir))
     return patch_of(samples, sphere_mesh(spark, resolution), resolution=resolution)
+
+
+# ---- reference SQL (DuckDB) stating what some of these jobs return --------------
+
+_MAG = "sqrt(accel_x * accel_x + accel_y * accel_y + accel_z * accel_z) / 4096"
+
+IMPACT_CLASS_COUNTS_SQL = f"""
+SELECT recording_id,
+       CAST(CASE WHEN {_MAG} > 3 THEN 3 WHEN {_MAG} > 2 THEN 2 WHEN {_MAG} > 1 THEN 1 ELSE 0 END AS INTEGER)
+         AS impact,
+       count(*) AS rows
+FROM recordings GROUP BY ALL
+"""
+
+MAGNITUDES_SQL = f"""
+SELECT recording_id, _time, packet_id, {_MAG} AS accel_mag,
+       sqrt(gyro_x * gyro_x + gyro_y * gyro_y + gyro_z * gyro_z) / 16.4 AS gyro_mag
+FROM recordings
+"""
+
+IMPACT_SEVERITY_SQL = f"""
+SELECT recording_id, _time, packet_id,
+       CASE WHEN {_MAG} IS NOT NULL THEN least(greatest({_MAG}, 0), 4.0) / 4.0 END AS severity
+FROM recordings
+"""
+
+IMPACT_FORCE_SQL = f"""
+SELECT recording_id, _time, packet_id, {_MAG} * 9.806 * 0.2 AS force_n FROM recordings
+"""
+
+BAND_EXCEEDANCE_SQL = """
+WITH v AS (
+  SELECT * FROM (SELECT recording_id, gyro_x / 16.4 AS gyro_x, gyro_y / 16.4 AS gyro_y, gyro_z / 16.4 AS gyro_z,
+                        accel_x / 4096 AS accel_x, accel_y / 4096 AS accel_y, accel_z / 4096 AS accel_z
+                 FROM recordings)
+  UNPIVOT INCLUDE NULLS (v FOR axis IN (gyro_x, gyro_y, gyro_z, accel_x, accel_y, accel_z)))
+SELECT recording_id, axis, count(v) AS readings,
+       count(*) FILTER (WHERE abs(v) > CASE WHEN axis LIKE 'gyro%' THEN 400.0 ELSE 2.0 END) AS exceeding
+FROM v GROUP BY ALL
+"""
+
+REMOVE_GRAVITY_SQL = """
+SELECT recording_id, _time, packet_id, accel_x - 0.0 AS accel_x, accel_y - 0.0 AS accel_y,
+       accel_z - 4096.0 AS accel_z
+FROM recordings
+"""
+
+SELECT_CHANNELS_SQL = """
+SELECT recording_id, _time, gyro_x, gyro_y, gyro_z, accel_x, accel_y, accel_z FROM recordings
+"""
+
+RESAMPLE_MEAN_SQL = """
+SELECT recording_id, make_timestamp((epoch_us(_time) // 10000) * 10000) AS _time, count(*) AS rows,
+       avg(gyro_x / 16.4) AS gyro_x, avg(gyro_y / 16.4) AS gyro_y, avg(gyro_z / 16.4) AS gyro_z,
+       avg(accel_x / 4096) AS accel_x, avg(accel_y / 4096) AS accel_y, avg(accel_z / 4096) AS accel_z,
+       avg(quat_x) AS quat_x, avg(quat_y) AS quat_y, avg(quat_z) AS quat_z, avg(quat_w) AS quat_w
+FROM recordings GROUP BY recording_id, epoch_us(_time) // 10000
+"""
+
+TIME_GRID_SQL = """
+WITH b AS (SELECT recording_id, epoch_us(_time) // 10000 AS b FROM recordings),
+e AS (SELECT recording_id, min(b) AS lo, max(b) AS hi FROM b GROUP BY recording_id),
+g AS (SELECT recording_id, unnest(range(lo, hi + 1)) AS b FROM e),
+c AS (SELECT recording_id, b, count(*) AS n FROM b GROUP BY ALL)
+SELECT g.recording_id, make_timestamp(g.b * 10000) AS _time, coalesce(c.n, 0) AS rows
+FROM g LEFT JOIN c USING (recording_id, b)
+"""
+
+RECORDING_GAPS_SQL = """
+WITH t AS (SELECT DISTINCT recording_id, _time FROM recordings),
+p AS (SELECT recording_id, lag(_time) OVER (PARTITION BY recording_id ORDER BY _time) AS gap_start,
+             _time AS gap_end FROM t)
+SELECT recording_id, gap_start, gap_end, epoch_us(gap_end - gap_start) / 1e6 AS seconds
+FROM p WHERE gap_start IS NOT NULL AND epoch_us(gap_end - gap_start) / 1e6 > 1.0
+"""
+
+SAMPLE_AT_OFFSETS_SQL = """
+WITH e AS (SELECT recording_id, min(epoch_us(_time) // 10000) AS b0, max(epoch_us(_time) // 10000) AS b1
+           FROM recordings GROUP BY recording_id),
+o AS (SELECT unnest([0.0, 0.29, 1.5, 1000000.0]) AS offset_s)
+SELECT recording_id, offset_s, least(CAST(floor(round(offset_s * 1e6) / 10000) AS BIGINT), b1 - b0) AS idx,
+       make_timestamp((b0 + least(CAST(floor(round(offset_s * 1e6) / 10000) AS BIGINT), b1 - b0)) * 10000)
+         AS _time
+FROM e, o
+"""
+
+CHANGE_SCORES_SQL = f"""
+WITH v AS (
+  SELECT recording_id, {_MAG} AS m,
+         row_number() OVER (PARTITION BY recording_id ORDER BY _time, packet_id, gyro_x, gyro_y, gyro_z,
+                            accel_x, accel_y, accel_z, quat_x, quat_y, quat_z, quat_w) - 1 AS pos,
+         count(*) OVER (PARTITION BY recording_id) AS n
+  FROM recordings WHERE accel_x IS NOT NULL AND accel_y IS NOT NULL AND accel_z IS NOT NULL),
+w AS (
+  SELECT *, avg(m) OVER (PARTITION BY recording_id ORDER BY pos ROWS BETWEEN 50 PRECEDING AND 1 PRECEDING) AS l,
+            avg(m) OVER (PARTITION BY recording_id ORDER BY pos ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING) AS r
+  FROM v)
+SELECT recording_id, CAST(pos AS INTEGER) AS pos, 25 * (l - r) * (l - r) AS score
+FROM w WHERE pos % 5 = 0 AND pos >= 50 AND pos < n - 50
+"""
+
+DENSIFY_CURVE_SQL = """
+WITH k AS (SELECT DISTINCT curve_id, knot, deformation_mm, force_n FROM material_curves WHERE knot <> 0),
+s AS (SELECT curve_id, deformation_mm AS d_lo, force_n AS f_lo,
+             lead(deformation_mm) OVER (PARTITION BY curve_id ORDER BY knot) AS d_hi,
+             lead(force_n) OVER (PARTITION BY curve_id ORDER BY knot) AS f_hi FROM k),
+b AS (SELECT curve_id, min(deformation_mm) AS d0, max(deformation_mm) AS dmax FROM k GROUP BY curve_id
+      HAVING count(*) >= 2),
+p AS (SELECT curve_id, i, d0 + 0.01 * i AS d, dmax
+      FROM (SELECT curve_id, d0, dmax, unnest(range(0, CAST(ceil((dmax - d0) / 0.01) AS BIGINT) + 2)) AS i FROM b)
+      WHERE d0 + 0.01 * i < dmax)
+SELECT p.curve_id, CAST(p.i AS INTEGER) AS i, p.d AS deformation_mm,
+       (s.f_hi - s.f_lo) / (s.d_hi - s.d_lo) * (p.d - s.d_lo) + s.f_lo AS force_n
+FROM p JOIN s ON p.curve_id = s.curve_id AND s.d_hi IS NOT NULL AND p.d >= s.d_lo AND p.d < s.d_hi
+"""

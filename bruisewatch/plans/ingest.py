@@ -225,3 +225,146 @@ def line_impact_daily(spark: SparkSession, data_dir: str) -> DataFrame:
                          "impact": M.impact_class(M.accel_magnitude_g("a_x", "a_y", "a_z"))})
     return ok.groupBy("production_line", "day", "impact").agg(
         F.count(F.lit(1)).alias("readings"), F.countDistinct("address").alias("devices"))
+
+
+# ---- reference SQL (DuckDB) stating what some of these jobs return --------------
+
+_LOOSE = r"^[0-9.\-]+,G:[0-9.\-]+,[0-9.\-]+,[0-9.\-]+,A:[0-9.\-]+,[0-9.\-]+,[0-9.\-]+,Q:[0-9.\-]+,[0-9.\-]+,[0-9.\-]+,[0-9.\-]+"
+_LOOSE_LEGACY = r"^[0-9.\-]+,-?[0-9]+,G:[0-9.\-]+,[0-9.\-]+,[0-9.\-]+,A:[0-9.\-]+,[0-9.\-]+,[0-9.\-]+,Q:[0-9.\-]+,[0-9.\-]+,[0-9.\-]+,[0-9.\-]+"
+_DEC = r"-?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+
+DECODE_PACKETS_SQL = f"""
+WITH p AS (
+  SELECT address, received_at, payload,
+         string_split(regexp_replace(regexp_extract(payload, '{_LOOSE}', 0), '[GAQ]:', '', 'g'), ',') AS f
+  FROM packet_log
+  WHERE payload IS NOT NULL AND regexp_extract(payload, '{_LOOSE}', 0) <> '')
+SELECT address, received_at, CAST(f[1] AS BIGINT) AS packet_id,
+       CAST(f[2] AS DOUBLE) AS g_x, CAST(f[3] AS DOUBLE) AS g_y, CAST(f[4] AS DOUBLE) AS g_z,
+       CAST(f[5] AS DOUBLE) AS a_x, CAST(f[6] AS DOUBLE) AS a_y, CAST(f[7] AS DOUBLE) AS a_z,
+       CAST(f[8] AS DOUBLE) AS q_x, CAST(f[9] AS DOUBLE) AS q_y, CAST(f[10] AS DOUBLE) AS q_z,
+       CAST(f[11] AS DOUBLE) AS q_w
+FROM p
+WHERE regexp_full_match(f[1], '-?[0-9]+')
+  AND len(list_filter(f[2:11], lambda x: NOT regexp_full_match(x, '{_DEC}'))) = 0
+"""
+
+REJECTED_PACKETS_SQL = f"""
+WITH p AS (
+  SELECT address, received_at, payload,
+         string_split(regexp_replace(regexp_extract(payload, '{_LOOSE}', 0), '[GAQ]:', '', 'g'), ',') AS c,
+         string_split(regexp_replace(regexp_extract(payload, '{_LOOSE_LEGACY}', 0), '[GAQ]:', '', 'g'), ',') AS l,
+         regexp_extract(payload, '{_LOOSE}', 0) <> '' AS cm,
+         regexp_extract(payload, '{_LOOSE_LEGACY}', 0) <> '' AS lm
+  FROM packet_log),
+q AS (
+  SELECT *, cm AND regexp_full_match(c[1], '-?[0-9]+')
+              AND len(list_filter(c[2:11], lambda x: NOT regexp_full_match(x, '{_DEC}'))) = 0 AS c_ok,
+            lm AND regexp_full_match(l[1], '-?[0-9]+') AND regexp_full_match(l[2], '-?[0-9]+')
+              AND len(list_filter(l[3:12], lambda x: NOT regexp_full_match(x, '{_DEC}'))) = 0 AS l_ok
+  FROM p)
+SELECT address, received_at, payload,
+       CASE WHEN payload IS NULL THEN 'null' WHEN NOT cm AND NOT lm THEN 'pattern' ELSE 'value' END AS reason
+FROM q
+WHERE payload IS NULL OR NOT (coalesce(c_ok, false) OR coalesce(l_ok, false))
+"""
+
+_MOTION = """
+  SELECT arrival_seq, topic, payload, string_split(payload, ',') AS f
+  FROM sensor_messages
+  WHERE contains(topic, 'movement_sensor_data') AND NOT contains(topic, 'prod_line')
+"""
+_MOTION_REASON = r"""
+  CASE WHEN len(f) < 12 THEN 'fields'
+       WHEN NOT regexp_full_match(f[1], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+            OR TRY_CAST(f[1] AS TIMESTAMP) IS NULL THEN 'time'
+       WHEN NOT regexp_full_match(f[2], '[+-]?[0-9]+') THEN 'counter'
+       WHEN len(list_filter(f[3:12], lambda x: NOT regexp_full_match(x, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'))) > 0
+            THEN 'value'
+  END"""
+
+REJECTED_MESSAGES_SQL = f"""
+WITH m AS ({_MOTION}), r AS (SELECT *, {_MOTION_REASON} AS reason FROM m)
+SELECT arrival_seq, topic, payload, reason FROM r WHERE reason IS NOT NULL
+"""
+
+DECODE_MOTION_MESSAGES_SQL = f"""
+WITH m AS ({_MOTION}), r AS (SELECT *, {_MOTION_REASON} AS reason FROM m)
+SELECT arrival_seq, string_split(topic, '/')[2] AS address, CAST(f[1] AS TIMESTAMP) AS _time,
+       CAST(f[2] AS BIGINT) AS packet_id,
+       CAST(f[3] AS DOUBLE) AS g_x, CAST(f[4] AS DOUBLE) AS g_y, CAST(f[5] AS DOUBLE) AS g_z,
+       CAST(f[6] AS DOUBLE) AS a_x, CAST(f[7] AS DOUBLE) AS a_y, CAST(f[8] AS DOUBLE) AS a_z,
+       CAST(f[9] AS DOUBLE) AS q_x, CAST(f[10] AS DOUBLE) AS q_y, CAST(f[11] AS DOUBLE) AS q_z,
+       CAST(f[12] AS DOUBLE) AS q_w
+FROM r WHERE reason IS NULL
+"""
+
+ROUTE_MESSAGES_SQL = """
+SELECT arrival_seq,
+       CASE WHEN len(string_split(topic, '/')) >= 2 THEN string_split(topic, '/')[2] END AS address,
+       CASE WHEN contains(topic, 'prod_line') THEN 'prod_line'
+            WHEN contains(topic, 'movement_sensor_data') THEN 'movement_sensor_data' ELSE 'other' END AS kind
+FROM sensor_messages
+"""
+
+DECODE_LINE_ASSIGNMENTS_SQL = """
+SELECT arrival_seq, string_split(topic, '/')[2] AS address, string_split(payload, ',')[1] AS line
+FROM sensor_messages WHERE contains(topic, 'prod_line')
+"""
+
+LINE_AS_OF_SQL = """
+WITH m AS (
+  SELECT arrival_seq, topic, string_split(topic, '/')[2] AS address,
+         CASE WHEN contains(topic, 'prod_line') THEN string_split(payload, ',')[1] END AS label
+  FROM sensor_messages
+  WHERE contains(topic, 'prod_line') OR contains(topic, 'movement_sensor_data')),
+t AS (
+  SELECT *, last_value(label IGNORE NULLS) OVER (PARTITION BY address ORDER BY arrival_seq
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+  FROM m)
+SELECT arrival_seq, address, coalesce(prior, 'test') AS line FROM t WHERE NOT contains(topic, 'prod_line')
+"""
+
+UNREGISTERED_DEVICES_SQL = """
+WITH m AS (SELECT string_split(topic, '/')[2] AS address, arrival_seq FROM sensor_messages
+           WHERE len(string_split(topic, '/')) >= 2)
+SELECT address, count(*) AS messages, min(arrival_seq) AS first_seq, max(arrival_seq) AS last_seq
+FROM m WHERE address NOT IN (SELECT address FROM device_registry) GROUP BY address
+"""
+
+CURRENT_DEVICE_LINES_SQL = """
+WITH a AS (SELECT string_split(topic, '/')[2] AS address, arrival_seq, string_split(payload, ',')[1] AS label
+           FROM sensor_messages WHERE contains(topic, 'prod_line')),
+l AS (SELECT address, arg_max(label, arrival_seq) AS label, count(*) AS n, max(arrival_seq) AS last_seq
+      FROM a GROUP BY address)
+SELECT r.address, coalesce(l.label, r.production_line) AS production_line, coalesce(l.n, 0) AS assignments,
+       l.last_seq
+FROM device_registry r LEFT JOIN l USING (address)
+"""
+
+KNOWN_DEVICES_SQL = """
+SELECT address, received_at, payload, address IN (SELECT address FROM device_registry) AS registered
+FROM packet_log
+"""
+
+DEVICE_NAMES_SQL = """
+SELECT address, 'Tag-' || right(replace(upper(address), ':', ''), 4) AS name FROM device_registry
+"""
+
+PACKET_SESSIONS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM packet_log),
+p AS (
+  SELECT address, received_at,
+         string_split(regexp_replace(regexp_extract(payload, '{_LOOSE}', 0), '[GAQ]:', '', 'g'), ',') AS f
+  FROM d WHERE payload IS NOT NULL AND regexp_extract(payload, '{_LOOSE}', 0) <> ''),
+ok AS (SELECT address, received_at, CAST(f[1] AS BIGINT) AS packet_id FROM p
+       WHERE regexp_full_match(f[1], '-?[0-9]+')
+         AND len(list_filter(f[2:11], lambda x: NOT regexp_full_match(x, '{_DEC}'))) = 0),
+s AS (SELECT *, CASE WHEN lag(packet_id) OVER w IS NULL OR packet_id <= lag(packet_id) OVER w THEN 1 ELSE 0 END AS st
+      FROM ok WINDOW w AS (PARTITION BY address ORDER BY received_at, packet_id)),
+n AS (SELECT *, sum(st) OVER (PARTITION BY address ORDER BY received_at, packet_id
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - 1 AS session FROM s)
+SELECT address, CAST(session AS INTEGER) AS session, min(received_at) AS first_time, max(received_at) AS last_time,
+       count(*) AS received, max(packet_id) - min(packet_id) + 1 - count(*) AS missing
+FROM n GROUP BY address, session
+"""

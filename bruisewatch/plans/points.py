@@ -127,3 +127,50 @@ def fleet_zone_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = ["address", "session"]
     grid = zone_grid(zoned_rows(tagged, keys), keys)
     return zone_impact_counts(grid, keys).select(*keys, "zone", "impact", "buckets")
+
+
+# ---- reference SQL (DuckDB) stating what some of these jobs return --------------
+
+TIME_RANGE_POINTS_SQL = """
+SELECT * FROM points
+WHERE _time >= TIMESTAMP '2024-03-17 18:00:00' AND _time < TIMESTAMP '2024-03-18 00:00:00'
+"""
+
+FILTER_SERIES_SQL = """
+SELECT * FROM points
+WHERE measurement = 'nicla' AND address = '02:5E:A0:00:00:01' AND production_line = 'line_1'
+"""
+
+POINTS_TO_LONG_SQL = """
+SELECT * FROM (SELECT measurement, address, production_line, _time, CAST(packet_id AS DOUBLE) AS packet_id,
+                      g_x, g_y, g_z, a_x, a_y, a_z, q_x, q_y, q_z, q_w FROM points)
+UNPIVOT INCLUDE NULLS (_value FOR _field IN (packet_id, g_x, g_y, g_z, a_x, a_y, a_z, q_x, q_y, q_z, q_w))
+"""
+
+FILTER_FIELDS_SQL = """
+SELECT * FROM (SELECT measurement, address, production_line, _time, a_x, a_y, a_z FROM points)
+UNPIVOT INCLUDE NULLS (_value FOR _field IN (a_x, a_y, a_z))
+"""
+
+CANONICAL_NAMES_SQL = """
+SELECT measurement, address, production_line, _time, packet_id, g_x AS gyro_x, g_y AS gyro_y, g_z AS gyro_z,
+       a_x AS accel_x, a_y AS accel_y, a_z AS accel_z, q_x AS quat_x, q_y AS quat_y, q_z AS quat_z,
+       q_w AS quat_w
+FROM points
+"""
+
+DEVICE_DAILY_ACTIVITY_SQL = """
+SELECT address, CAST(_time AS DATE) AS day, count(*) AS points, min(_time) AS first_time,
+       max(_time) AS last_time, count(DISTINCT production_line) AS lines
+FROM points WHERE address IS NOT NULL GROUP BY ALL
+"""
+
+COMBINE_RUNS_SQL = """
+SELECT 'recording' AS source, recording_id, CAST(NULL AS VARCHAR) AS address, _time, packet_id,
+       gyro_x, gyro_y, gyro_z, accel_x, accel_y, accel_z, quat_x, quat_y, quat_z, quat_w
+FROM recordings
+UNION ALL
+SELECT 'point', CAST(NULL AS BIGINT), address, _time, packet_id, g_x, g_y, g_z, a_x, a_y, a_z,
+       q_x, q_y, q_z, q_w
+FROM points
+"""

@@ -105,3 +105,66 @@ def mean_current_profile(spark: SparkSession, data_dir: str, bin_s: float = 1.0)
     return s.groupBy("battery_level", "frequency",
                      F.floor(F.col("elapsed_s") / F.lit(bin_s)).cast("int").alias("second")).agg(
         F.count(F.lit(1)).alias("rows"), F.avg("rolling_current").alias("mean_current"))
+
+
+# ---- reference SQL (DuckDB) stating what some of these jobs return --------------
+
+_READINGS = """
+  SELECT run_id,
+         try_strptime(date || ' ' || time, '%m/%d/%Y %H:%M:%S')
+           + to_microseconds(CAST(round(fractional_seconds * 1e6) AS BIGINT)) AS _time,
+         reading * 1000.0 AS current_ma, value AS voltage
+  FROM power_log
+"""
+_ROLLING = f"""
+  SELECT run_id, _time, current_ma, voltage,
+         row_number() OVER w - 1 AS pos,
+         count(*) OVER w2 AS n,
+         CASE WHEN count(current_ma) OVER f = 2000 THEN avg(current_ma) OVER f END AS rolling_current,
+         CASE WHEN count(voltage) OVER f = 2000 THEN avg(voltage) OVER f END AS rolling_voltage
+  FROM ({_READINGS})
+  WINDOW w AS (PARTITION BY run_id ORDER BY _time, current_ma, voltage),
+         w2 AS (PARTITION BY run_id),
+         f AS (PARTITION BY run_id ORDER BY _time, current_ma, voltage ROWS BETWEEN 1999 PRECEDING AND CURRENT ROW)
+"""
+
+COMPOSE_POWER_TIME_SQL = _READINGS
+
+ELAPSED_SECONDS_SQL = f"""
+SELECT run_id, _time, epoch_us(_time - min(_time) OVER (PARTITION BY run_id)) / 1e6 AS elapsed_s
+FROM ({_READINGS})
+"""
+
+ROLLING_POWER_MEAN_SQL = f"""
+SELECT run_id, CAST(pos AS INTEGER) AS pos, _time, rolling_current, rolling_voltage FROM ({_ROLLING})
+"""
+
+POWER_TAIL_ROWS_SQL = f"""
+SELECT run_id, CAST(n - pos AS INTEGER) AS rank, _time, current_ma, voltage FROM ({_ROLLING})
+WHERE n - pos <= 2910
+"""
+
+STEADY_CURRENT_SQL = f"""
+SELECT run_id, avg(rolling_current) AS steady_current_ma FROM ({_ROLLING}) WHERE n - pos <= 2910 GROUP BY run_id
+"""
+
+BATTERY_LIFE_SQL = f"""
+SELECT run_id, CASE WHEN s <> 0 THEN 100.0 / s END AS hours
+FROM (SELECT run_id, avg(rolling_current) AS s FROM ({_ROLLING}) WHERE n - pos <= 2910 GROUP BY run_id)
+"""
+
+POWER_SUMMARY_SQL = f"""
+WITH t AS (SELECT * FROM ({_ROLLING}) WHERE n - pos <= 2910)
+SELECT t.run_id, CAST(least(n, 2910) - (n - pos) AS INTEGER) AS pos,
+       epoch_us(_time - min(_time) OVER (PARTITION BY t.run_id)) / 1e6 AS elapsed_s,
+       rolling_current, rolling_voltage, r.battery_level, r.frequency
+FROM t JOIN power_runs r USING (run_id)
+"""
+
+POWER_REPORT_SQL = f"""
+WITH s AS (SELECT run_id, avg(rolling_current) AS steady FROM ({_ROLLING}) WHERE n - pos <= 2910 GROUP BY run_id)
+SELECT r.run_id, r.battery_level, r.frequency,
+       printf('%.1f', r.battery_level) || 'V - ' || CAST(r.frequency AS VARCHAR) || 'Hz' AS label,
+       s.steady AS steady_current_ma, CASE WHEN s.steady <> 0 THEN 100.0 / s.steady END AS battery_life_h
+FROM power_runs r LEFT JOIN s USING (run_id)
+"""

@@ -81,3 +81,69 @@ def capture_to_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{run_dir(spark, 'capture_to_survey')}/survey"
     write_csv(survey, path)
     return read_csv(spark, path, RADIO_SURVEY)
+
+
+# ---- reference SQL (DuckDB) stating what some of these jobs return --------------
+
+MEAN_RSSI_SQL = """
+SELECT survey_id, distance, type, count(*) AS readings, avg(rssi) AS mean_rssi
+FROM radio_survey GROUP BY ALL
+"""
+
+READING_INTERVALS_SQL = """
+SELECT survey_id, distance, type, timestamp, rssi,
+       epoch_us(timestamp - lag(timestamp) OVER (PARTITION BY survey_id, distance, type
+                                                 ORDER BY timestamp, rssi)) / 1e6 AS interval_s
+FROM radio_survey
+"""
+
+SIGNAL_REPORT_SQL = """
+WITH i AS (
+  SELECT *, epoch_us(timestamp - lag(timestamp) OVER (PARTITION BY survey_id, distance, type
+                                                      ORDER BY timestamp, rssi)) / 1e6 AS iv
+  FROM radio_survey),
+g AS (SELECT survey_id, distance, type, count(*) AS readings, avg(rssi) AS mean_rssi, avg(iv) AS mean_interval_s
+      FROM i GROUP BY ALL),
+lv AS (SELECT d.survey_id, d.distance, t.type
+       FROM (SELECT DISTINCT survey_id, distance FROM radio_survey) d
+       JOIN (SELECT DISTINCT survey_id, type FROM radio_survey) t USING (survey_id))
+SELECT lv.survey_id, lv.distance, lv.type, coalesce(g.readings, 0) AS readings,
+       CASE WHEN g.readings IS NULL THEN 0 ELSE g.mean_rssi END AS mean_rssi,
+       CASE WHEN g.readings IS NULL THEN 0 ELSE g.mean_interval_s END AS mean_interval_s
+FROM lv LEFT JOIN g USING (survey_id, distance, type)
+"""
+
+COMPLETE_SIGNAL_MATRIX_SQL = """
+WITH g AS (SELECT survey_id, distance, type, avg(rssi) AS mean_rssi FROM radio_survey GROUP BY ALL),
+lv AS (SELECT d.survey_id, d.distance, t.type
+       FROM (SELECT DISTINCT survey_id, distance FROM radio_survey) d
+       JOIN (SELECT DISTINCT survey_id, type FROM radio_survey) t USING (survey_id))
+SELECT lv.survey_id, lv.distance, lv.type, g.survey_id IS NOT NULL AS present,
+       CASE WHEN g.survey_id IS NULL THEN 0 ELSE g.mean_rssi END AS mean_rssi
+FROM lv LEFT JOIN g USING (survey_id, distance, type)
+"""
+
+SORT_SURVEY_SQL = """
+SELECT row_number() OVER (ORDER BY type, distance, timestamp, survey_id, rssi) AS ord,
+       survey_id, distance, rssi, timestamp, type
+FROM radio_survey
+"""
+
+DISTINCT_LEVELS_SQL = """
+SELECT 'type' AS dimension, type AS value, count(DISTINCT survey_id) AS surveys FROM radio_survey GROUP BY type
+UNION ALL
+SELECT 'distance', CAST(distance AS VARCHAR), count(DISTINCT survey_id) FROM radio_survey GROUP BY distance
+"""
+
+FILTER_SIGHTINGS_SQL = """
+SELECT * FROM ble_scans WHERE name IS NOT NULL AND name <> '' AND contains(name, 'Tag-')
+"""
+
+FIRST_READINGS_SQL = """
+WITH r AS (
+  SELECT capture_id, distance,
+         row_number() OVER (PARTITION BY capture_id, distance ORDER BY scanned_at, address, rssi) AS rank,
+         scanned_at, address, rssi
+  FROM ble_scans WHERE name IS NOT NULL AND name <> '' AND contains(name, 'Tag-'))
+SELECT capture_id, distance, CAST(rank AS INTEGER) AS rank, scanned_at, address, rssi FROM r WHERE rank <= 10
+"""
