@@ -59,7 +59,7 @@ def _interpolate(prev: Column, nxt: Column, i: Column) -> Column:
 
 def fill_grid(occupied: DataFrame, keys: Sequence[str], cols: Sequence[str],
               passthrough: dict[str, Column] | None = None,
-              chunk_buckets: int = GRID_CHUNK_BUCKETS) -> DataFrame:
+              chunk_buckets: int = GRID_CHUNK_BUCKETS, cut_lineage: bool = True) -> DataFrame:
     """Complete a table of occupied buckets into a regular, linearly filled grid.
 
     ``occupied`` has the series keys, bucket index ``b`` and the ``cols`` to
@@ -68,11 +68,15 @@ def fill_grid(occupied: DataFrame, keys: Sequence[str], cols: Sequence[str],
     is interpolated by bucket index between the nearest buckets with a value,
     and takes the nearest value before the first or after the last. Each
     ``passthrough`` column keeps its value on occupied buckets and takes the
-    given default on generated ones. Adds ``occupied`` (boolean).
+    given default on generated ones. Adds ``occupied`` (boolean). With
+    ``cut_lineage`` the bucket table is checkpointed to the shared checkpoint
+    folder first, since the filling reads it several times.
     """
     keys = list(keys)
     passthrough = passthrough or {}
     occ = occupied.withColumn("_gchunk", F.floor(F.col("b") / chunk_buckets).cast("long"))
+    if cut_lineage:
+        occ = occ.checkpoint()
     occ = with_surroundings(occ, keys, "b", "_gchunk", cols, "_nb")
 
     own = occ.select(
@@ -114,11 +118,13 @@ def resample_mean(df: DataFrame, keys: Sequence[str], cols: dict[str, Column],
 
 
 def time_grid(df: DataFrame, keys: Sequence[str], step_us: int = STEP_US,
-              chunk_buckets: int = GRID_CHUNK_BUCKETS) -> DataFrame:
+              chunk_buckets: int = GRID_CHUNK_BUCKETS, cut_lineage: bool = True) -> DataFrame:
     """Every bucket from each series' first to last reading, with its row count."""
     keys = list(keys)
     occ = resample_mean(df, keys, {}, step_us)
     occ = occ.withColumn("_gchunk", F.floor(F.col("b") / chunk_buckets).cast("long"))
+    if cut_lineage:
+        occ = occ.checkpoint()
     occ = with_surroundings(occ, keys, "b", "_gchunk", [], "_nb")
     own = occ.select(*keys, "b", "rows")
     gaps = occ.where(F.col("_nb").isNotNull() & (F.col("_nb") - F.col("b") > 1))

@@ -18,16 +18,23 @@ from bruisewatch.schemas import ACCEL
 
 def zoned_rows(recordings: DataFrame, keys: Sequence[str] = ("recording_id",),
                n_breaks: int = 5, width: int = 100, jump: int = 5,
-               chunk_us: int = CHUNK_US) -> DataFrame:
-    """Rows with complete acceleration, their position and line zone."""
+               chunk_us: int = CHUNK_US, cut_lineage: bool = True) -> DataFrame:
+    """Rows with complete acceleration, their position and line zone.
+
+    With ``cut_lineage`` the numbered rows are checkpointed to the shared
+    checkpoint folder once, because the scores, the peaks and the zone labels
+    all read them.
+    """
     keys = list(keys)
     positioned = positioned_magnitudes(recordings, keys, chunk_us)
+    if cut_lineage:
+        positioned = positioned.checkpoint()
     breaks = change_points(change_scores(positioned, keys, width, jump), keys, n_breaks, width, jump)
     return assign_zones(positioned, breaks, keys)
 
 
 def zone_grid(zoned: DataFrame, keys: Sequence[str] = ("recording_id",),
-              step_us: int = STEP_US, lsb: float = ACCEL_LSB) -> DataFrame:
+              step_us: int = STEP_US, lsb: float = ACCEL_LSB, cut_lineage: bool = True) -> DataFrame:
     """The regular grid of a zoned recording.
 
     Per occupied bucket the axes (in g) and the zone label are averaged; empty
@@ -40,7 +47,7 @@ def zone_grid(zoned: DataFrame, keys: Sequence[str] = ("recording_id",),
     occupied = bucketed.groupBy(*keys, "b").agg(
         *[F.avg(F.col(a) / F.lit(lsb)).alias(a) for a in ACCEL],
         F.avg(F.col("zone").cast("double")).alias("zone_f"))
-    grid = fill_grid(occupied, keys, [*ACCEL, "zone_f"])
+    grid = fill_grid(occupied, keys, [*ACCEL, "zone_f"], cut_lineage=cut_lineage)
     return grid.select(*keys, "b", bucket_start("b", step_us).alias("_time"), "occupied",
                        *ACCEL, F.floor("zone_f").cast("int").alias("zone"),
                        norm3(*ACCEL).alias("magnitude"))

@@ -51,7 +51,9 @@ def trailing_means(rows: DataFrame, keys: Sequence[str], order: Sequence[str], c
     for out, c in cols.items():
         sums[f"_s_{out}"] = F.col(c).cast(_DEC)
         sums[f"_n_{out}"] = F.col(c).isNotNull().cast("long")
-    r = running_sums(rows, keys, order, chunk, sums).withColumn(pos, F.col("_rows") - 1)
+    # The running sums are read twice (each row and its earlier row), so they
+    # are checkpointed to the shared checkpoint folder once.
+    r = running_sums(rows, keys, order, chunk, sums).withColumn(pos, F.col("_rows") - 1).checkpoint()
     # The prefix sums ``size`` rows back, keyed by the position they serve.
     earlier = r.select(*[F.col(k).alias(f"_e_{k}") for k in keys], (F.col(pos) + size).alias("_at"),
                        *[F.col(f"_s_{o}").alias(f"_ps_{o}") for o in cols],
