@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from bruisewatch.functions.timecols import time_chunk
 from bruisewatch.schemas import CHANNELS
@@ -21,9 +20,3 @@ def add_time_chunk(df: DataFrame, time_col: str = "_time", chunk_us: int = CHUNK
     """Add the chunk column used by the order helpers."""
     return df.withColumn(name, time_chunk(time_col, chunk_us))
 
-
-def null_safe_order(df: DataFrame, order: list[str]) -> DataFrame:
-    """Replace nulls in tie-breaking columns by a sentinel so structs compare."""
-    fills = {c: F.coalesce(F.col(c), F.lit(float("-inf"))) for c in order
-             if c in CHANNELS}
-    return df.withColumns({f"_o_{c}": e for c, e in fills.items()})

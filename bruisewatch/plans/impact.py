@@ -23,7 +23,7 @@ from bruisewatch.operators.grid import time_grid as grid_of_buckets
 from bruisewatch.operators.impact import zone_grid, zone_impact_counts, zoned_rows
 from bruisewatch.operators.surface import contact_patch as patch_of, hardest_samples, sphere_mesh
 from bruisewatch.operators.zones import (
-    assign_zones as zones_of, change_points as peaks_of, change_scores as scores_of,
+    change_points as peaks_of, change_scores as scores_of,
     positioned_magnitudes,
 )
 from bruisewatch.schemas import ACCEL, CHANNELS, GYRO, QUAT
