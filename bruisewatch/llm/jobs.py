@@ -11,6 +11,7 @@ from bruisewatch.llm import (
     decontamination,
     language_mixture,
     line_quality,
+    near_documents,
     neighbours,
     packing,
     toxicity,
@@ -139,3 +140,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     return neighbours.nearest_neighbours(read(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of nearly equal documents that each document belongs to."""
+    return near_documents.near_duplicates(read(spark, data_dir, "documents"))
