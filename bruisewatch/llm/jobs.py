@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bruisewatch.llm import (
     decontamination,
+    fuzzy_lines,
     language_mixture,
     line_quality,
     near_documents,
@@ -145,3 +146,12 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of nearly equal documents that each document belongs to."""
     return near_documents.near_duplicates(read(spark, data_dir, "documents"))
+
+
+def fuzzy_line_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of each document that repeat other lines of the corpus, exactly or nearly."""
+    documents = read(spark, data_dir, "documents")
+    repeated = fuzzy_lines.repeated_lines(documents)
+    return documents.select("doc_id").join(repeated, "doc_id", "left").select(
+        "doc_id", F.coalesce(F.size("lines"), F.lit(0)).cast("long").alias("n_repeated"),
+        F.coalesce("lines", F.array().cast("array<int>")).alias("repeated_lines"))

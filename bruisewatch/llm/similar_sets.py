@@ -3,14 +3,13 @@
 Candidates come as clusters: all similar pairs lie inside one. A cluster is searched in
 cells of bounded size. In each, an inverted index answers which sets share enough
 shingles with a given one (a T-occurrence search): the few longest lists are put aside,
-the short ones are merged with a heap, and what occurs often enough there is looked up in
-the long ones by binary search (DivideSkip).
+the short ones are merged, and what occurs often enough there is looked up in the long
+ones by binary search (DivideSkip).
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from heapq import merge
 from itertools import groupby
 from math import log2
 
@@ -19,9 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bruisewatch.llm.text_arrays import laid_out
+
 #: Text that the index of one cell holds, in bytes, and weighs the cost of a lookup against that of merging.
-CELL_BYTES = 4 << 20
-SKIP_WEIGHT = 0.01
+CELL_BYTES = 1 << 19
+SKIP_WEIGHT = 0.003
 
 
 class Index:
@@ -49,15 +50,15 @@ class Index:
         at = at[np.argsort(lengths, kind="stable")]
         aside = min(needed - 1, int(needed / (SKIP_WEIGHT * log2(lengths.max() + 1) + 1)))
         short, long = at[: len(at) - aside], at[len(at) - aside :]
-        lists = [self.owner[a:b].tolist() for a, b in zip(self.bounds[short], self.bounds[short + 1], strict=True)]
-        found = []
-        for other, times in groupby(merge(*lists)):
-            count = sum(1 for _ in times)
-            if count >= needed - aside and percent * max(size, self.sizes[other]) <= 100 * min(size, self.sizes[other]) and not skip(other):
-                found.append((other, count))
-        if not found:
+        merged = np.sort(self.owner[laid_out(self.bounds[short], self.bounds[short + 1] - self.bounds[short])], kind="stable")
+        first = np.flatnonzero(np.concatenate([[True], merged[1:] != merged[:-1]])) if len(merged) else np.zeros(0, dtype=np.int64)
+        others, shared = merged[first], np.diff(np.append(first, len(merged)))
+        sizes = self.sizes[others]
+        likely = (shared >= needed - aside) & (percent * np.maximum(size, sizes) <= 100 * np.minimum(size, sizes))
+        likely[likely] = [not skip(other) for other in others[likely].tolist()]
+        others, shared = others[likely], shared[likely]
+        if not len(others):
             return []
-        others, shared = np.array(found).T
         if len(long):
             wanted = long[:, None] * len(self.sizes) + others
             place = np.minimum(np.searchsorted(self.places, wanted), len(self.places) - 1)

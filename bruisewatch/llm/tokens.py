@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 
-from bruisewatch.llm.text_arrays import BLOCK_BYTES, WHITE_SPACE, buffer_of, span_hashes
+from bruisewatch.llm.text_arrays import BLOCK_BYTES, WHITE_SPACE, buffer_of, laid_out, span_hashes
 
 #: How the vocabulary's texts are split before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -36,12 +36,6 @@ def encoding(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=table, special_tokens={END_OF_TEXT: end}), sizes
 
 
-def laid_out(first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The positions first[0], first[0] + 1, ... of each run, one run after another."""
-    ends = np.cumsum(lengths)
-    return np.repeat(first - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
-
-
 def encode(texts: pa.Array, ranks: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts, one after another, and their n + 1 offsets; none for null and empty texts."""
     coder, sizes = encoding(ranks)
