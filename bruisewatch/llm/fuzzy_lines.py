@@ -16,14 +16,21 @@ from pyspark.sql import functions as F
 
 from bruisewatch.llm.components import connected_components
 from bruisewatch.llm.frames import free_name, let, lower_ascii
-from bruisewatch.llm.similar_sets import link_clusters, meeting
+from bruisewatch.llm.similar_sets import link_clusters, with_cells
 from bruisewatch.llm.text_arrays import blocks, buffer_of, laid_out, mix
 from bruisewatch.session import run_dir
 
-CHARACTERS = 5
+CHARACTERS = 7
 #: Lines that are 80 % similar share a band with a probability of 99.7 %, those of 90 % with nearly 1.
 BANDS = 8
 BAND_ROWS = 3
+#: Values of two signatures that must agree in their last two bits: 80 % similar lines have 18 of 21 beyond a
+#: shared band, unrelated ones 6.
+ALIKE = BAND_ROWS + 11
+#: Lines with a common band key that are compared each with each; more are linked in a row, unseen.
+COMPARED = 512
+#: Text whose lines are signed together: little enough for a core's cache.
+SIGNED_BYTES = 1 << 18
 
 _FACTORS = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -42,34 +49,63 @@ def character_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return mix(runs[laid_out(borders[:-1], counts)]), np.concatenate([[0], np.cumsum(counts)])
 
 
-def band_keys(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """A row of band keys for each set; every set must have a shingle."""
+def band_keys(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A row of band keys for each set, and the last two bits of each value of its signature. Every set must have a shingle."""
     short = (hashes >> np.uint64(32)).astype(np.uint32)
-    keys = np.zeros((len(offsets) - 1, BANDS), dtype=np.uint64)
+    keys, sketch = np.zeros((len(offsets) - 1, BANDS), dtype=np.uint64), np.zeros(len(offsets) - 1, dtype=np.uint64)
     for k, factor in enumerate(_FACTORS):
         least = np.minimum.reduceat((short ^ np.uint32(factor >> np.uint64(32))) * np.uint32(factor & np.uint64(0xFFFFFFFF)), offsets[:-1])
-        keys[:, k // BAND_ROWS] = mix(keys[:, k // BAND_ROWS] * np.uint64(31) + least + np.uint64(k))
-    return keys.view(np.int64)
+        scrambled = mix(least + np.uint64(k))
+        keys[:, k // BAND_ROWS] = mix(keys[:, k // BAND_ROWS] + scrambled)
+        sketch |= (scrambled & np.uint64(3)) << np.uint64(2 * k)
+    return keys.view(np.int64), sketch.view(np.int64)
 
 
 def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Gives the first of equal lines in a task its band keys, and drops the text."""
+    """Gives the first of equal lines in a task its band keys and sketch, and drops the text."""
     seen: set[int] = set()
     for batch in batches:
-        for block in blocks(batch, "value"):
+        for block in blocks(batch, "value", SIGNED_BYTES):
             new = []
             for k, number in enumerate(block.column("id").to_pylist()):
                 if number not in seen:
                     seen.add(number)
                     new.append(k)
-            counts = np.zeros(block.num_rows, dtype=np.int32)
+            counts, sketches = np.zeros(block.num_rows, dtype=np.int32), np.zeros(block.num_rows, dtype=np.int64)
             keys = np.zeros(0, dtype=np.int64)
             if new:
-                keys = band_keys(*character_shingles(block.column("value").take(pa.array(new)))).ravel()
+                keys, sketches[new] = band_keys(*character_shingles(block.column("value").take(pa.array(new))))
                 counts[new] = BANDS
             ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([block.column(c) for c in ("doc", "line", "id")] + [
-                pa.ListArray.from_arrays(pa.array(ends), pa.array(keys))], names=["doc", "line", "id", "keys"])
+            yield pa.RecordBatch.from_arrays([block.column(c) for c in ("doc", "line", "id", "size")] + [
+                pa.array(sketches, mask=counts == 0), pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.ravel()))],
+                names=["doc", "line", "id", "size", "sketch", "keys"])
+
+
+def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links lines that share a band key and whose signatures look alike. The rows come in the order of their keys."""
+    held = np.zeros((3, 0), dtype=np.int64)
+    even = np.uint64(0x5555555555555555)
+    for batch in batches:
+        held = np.concatenate([held, np.stack([batch.column(c).to_numpy() for c in ("key", "id", "sketch")])], axis=1)
+        key, number, sketch = held[0], held[1], held[2].view(np.uint64)
+        first = np.searchsorted(key, key)
+        crowded = np.searchsorted(key, key, side="right") - first > COMPARED
+        pairs = []
+        at = np.flatnonzero(key[1:] == key[:-1])
+        distance = 1
+        while len(at):
+            differ = sketch[at] ^ sketch[at + distance]
+            alike = BANDS * BAND_ROWS - np.bitwise_count((differ | (differ >> np.uint64(1))) & even) >= ALIKE
+            wanted = (alike | crowded[at]) & (number[at] != number[at + distance])
+            pairs.append(np.stack([number[at + distance][wanted], number[at][wanted]]))
+            distance += 1
+            at = at[(at + distance < len(key)) & ~crowded[at]]
+            at = at[key[at] == key[at + distance]]
+        if pairs:
+            a, b = np.unique(np.concatenate(pairs, axis=1), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+        held = held[:, max(first[-1], len(key) - COMPARED) :] if len(key) else held  # a key's rows may go on in the next batch
 
 
 def _line_id(line: Column) -> Column:
@@ -86,18 +122,20 @@ def repeated_lines(documents: DataFrame, percent: int = 80, key: str = "doc_id",
     """
     work = run_dir(documents.sparkSession, "repeated_lines")
     texts = documents.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).dropna()
-    (texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "value")).where(F.length("value") >= CHARACTERS)
-     .withColumn("id", _line_id(F.col("value")))
-     .mapInArrow(_keyed, "doc long, line int, id long, keys array<long>").write.parquet(f"{work}/lines"))
+    (texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "value"))
+     .withColumn("size", F.length("value") - CHARACTERS + 1).where("size > 0").withColumn("id", _line_id(F.col("value")))
+     .mapInArrow(_keyed, "doc long, line int, id long, size int, sketch long, keys array<long>").write.parquet(f"{work}/lines"))
     lines = documents.sparkSession.read.parquet(f"{work}/lines")
 
-    candidates = connected_components(meeting(lines.select(F.explode("keys").alias("key"), "id")))
-    first = lines.groupBy("id").agg(F.min(F.struct("doc", "line")).alias("first"), F.count("*").alias("copies"))
-    wanted = (first.join(candidates, "id").groupBy("first.doc")
-              .agg(F.collect_list(F.struct("first.line", "id", F.col("component").alias("cluster"))).alias("wanted")))
+    keyed = lines.where("sketch is not null").select(F.explode("keys").alias("key"), "id", "sketch")
+    candidates = connected_components(keyed.repartition("key").sortWithinPartitions("key", "id").mapInArrow(_alike, "a long, b long"))
+    first = lines.groupBy("id").agg(F.min(F.struct("doc", "line")).alias("first"), F.count("*").alias("copies"), F.max("size").alias("size"))
+    found = with_cells(first.join(candidates, "id").withColumnRenamed("component", "cluster"))
+    wanted = found.groupBy("first.doc").agg(F.collect_list(F.struct("first.line", "id", "cluster", "cells")).alias("wanted"))
     members = (texts.join(wanted, "doc")
                .select(F.explode(let(F.split("text", "\n"), lambda parts: F.transform("wanted", lambda w: F.struct(
-                   w["cluster"].alias("cluster"), w["id"].alias("id"), F.get(parts, w["line"]).alias("text"))))).alias("member"))
+                   w["cluster"].alias("cluster"), w["cells"].alias("cells"), w["id"].alias("id"),
+                   F.get(parts, w["line"]).alias("text"))))).alias("member"))
                .select("member.*").where(F.col("id") == _line_id(F.col("text"))))
     linked = connected_components(link_clusters(members, percent, character_shingles))
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bruisewatch.llm.components import connected_components
-from bruisewatch.llm.similar_sets import link_clusters, meeting
+from bruisewatch.llm.similar_sets import link_clusters, meeting, with_cells
 from bruisewatch.llm.text_arrays import blocks, buffer_of, mix, shingles
 from bruisewatch.session import run_dir
 
@@ -104,9 +104,10 @@ def near_duplicates(documents: DataFrame, words: int = 3, percent: int = 90, key
     sets = documents.sparkSession.read.parquet(f"{work}/sets")
 
     candidates = connected_components(meeting(sets.select(F.explode("keys").alias("key"), F.col("set_id").alias("id"))))
-    first = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc").alias("doc"))
-    members = (texts.join(first.join(candidates, F.col("set_id") == F.col("id")).select("doc", "id", F.col("component").alias("cluster")), "doc")
-               .select("cluster", "id", "text"))
+    first = sets.where("set_id is not null").groupBy("set_id").agg(
+        F.min("doc").alias("doc"), F.max("n_shingles").alias("size"))
+    found = with_cells(first.join(candidates, F.col("set_id") == F.col("id")).withColumnRenamed("component", "cluster"))
+    members = texts.join(found.select("doc", "cluster", "cells", "id"), "doc").select("cluster", "cells", "id", "text")
     linked = connected_components(link_clusters(members, percent, lambda part: shingles(*buffer_of(part), words)))
 
     groups = first.join(linked, F.col("set_id") == F.col("id"), "left").select("set_id", "doc", F.coalesce("component", "set_id").alias("component"))

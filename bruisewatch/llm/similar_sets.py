@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from bruisewatch.llm.text_arrays import laid_out
 
-#: Text that the index of one cell holds, in bytes, and weighs the cost of a lookup against that of merging.
-CELL_BYTES = 1 << 19
+#: Shingles that the index of one cell holds.
+CELL_SHINGLES = 1 << 17
+#: The cost of a lookup in a long list against that of merging it.
 SKIP_WEIGHT = 0.003
 
 
@@ -78,7 +79,7 @@ def _search_cell(ids: np.ndarray, sets: list[np.ndarray], asked: Iterator[tuple[
         return k
 
     links = []
-    for k, shingles in enumerate(sets):
+    for k, shingles in enumerate(sets[1:], 1):
         for other in index.similar(shingles, percent, lambda other, k=k: other >= k or top(other) == top(k)):
             if top(other) != top(k):
                 root[max(top(other), top(k))] = min(top(other), top(k))
@@ -92,21 +93,23 @@ def _search_cell(ids: np.ndarray, sets: list[np.ndarray], asked: Iterator[tuple[
     return links
 
 
+def with_cells(members: DataFrame) -> DataFrame:
+    """Adds ``cells``, how many cells the cluster of each member needs. ``members`` has ``cluster`` and ``size``, in shingles."""
+    cells = members.groupBy("cluster").agg(F.greatest(F.ceil(F.sum("size") / CELL_SHINGLES), F.lit(1)).cast("int").alias("cells"))
+    return members.join(cells, "cluster")
+
+
 def link_clusters(members: DataFrame, percent: int, shingles: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
     """Links between the members of each cluster that connect every similar pair.
 
-    ``members`` has ``cluster``, ``id`` and ``text``; ``shingles`` gives the texts' hashes
-    and offsets. Sets are similar where 100 times the shared shingles are at least
-    ``percent`` times all. Clusters with more text than a cell takes are dealt over
-    several: every member is indexed in one and looked up in half of the others, so each
-    pair meets and no task holds a whole cluster.
+    ``members`` has ``cluster``, ``cells``, ``id`` and ``text``; ``shingles`` gives the
+    texts' hashes and offsets. Sets are similar where 100 times the shared shingles are at
+    least ``percent`` times all. Every member is indexed in one cell of its cluster and
+    looked up in half of the others, so each pair meets and no task holds a large cluster.
     """
-    sizes = members.groupBy("cluster").agg(F.ceil(F.sum(F.octet_length("text")) / CELL_BYTES).cast("int").alias("cells"))
-    own = F.pmod(F.xxhash64("id"), F.greatest("cells", F.lit(1))).cast("int")
-    steps = F.sequence(F.lit(0), F.floor(F.greatest("cells", F.lit(1)) / 2).cast("int"))
-    dealt = (members.join(sizes, "cluster").withColumn("own", own).withColumn("step", F.explode(steps))
-             .select("cluster", F.pmod(F.col("own") + F.col("step"), F.greatest("cells", F.lit(1))).alias("cell"),
-                     (F.col("step") > 0).alias("asks"), "id", "text"))
+    own = F.pmod(F.xxhash64("id"), "cells").cast("int")
+    dealt = (members.withColumn("step", F.explode(F.sequence(F.lit(0), F.floor(F.col("cells") / 2).cast("int"))))
+             .select("cluster", F.pmod(own + F.col("step"), "cells").alias("cell"), (F.col("step") > 0).alias("asks"), "id", "text"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple[tuple[int, int], bool, int, np.ndarray]]:
