@@ -72,7 +72,7 @@ class Tree:
         distance = np.einsum("ij,ij->i", outside, outside)
         order = np.argsort(distance, kind="stable")
         ids, scores = np.zeros(0, dtype=np.int64), np.zeros(0)
-        to_distance = 2 * self.longest * self.longest / math.sqrt(query @ query)
+        to_distance = 2 * self.longest / math.sqrt(query @ query)
         for at in range(0, len(order), VISITED):
             if len(ids) == k:
                 kth = max(2 * self.longest**2 - to_distance * scores[-1], 0.0)
