@@ -2,8 +2,7 @@
 
 A curve is a few dozen measured knots per fruit variety, a fixed-size
 dimension that does not grow with the sensor data. Its densified points are
-therefore small enough to broadcast; the size is still checked before the
-broadcast hint is given.
+small, and adaptive execution broadcasts them once it has measured that.
 """
 
 from __future__ import annotations
@@ -11,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest number of curve segments that is broadcast to every task.
-BROADCAST_LIMIT = 200_000
 # Width of the force bins (N) used as the equi-join key of the lookup.
 FORCE_BIN_N = 0.5
 
@@ -76,10 +73,6 @@ def lookup_segments(points: DataFrame) -> tuple[DataFrame, DataFrame]:
     return seg.select("curve_id", "_bin", "f_lo", "f_hi", "d_lo", "d_hi"), clamps
 
 
-def _maybe_broadcast(df: DataFrame, limit: int = BROADCAST_LIMIT) -> DataFrame:
-    return F.broadcast(df) if df.count() <= limit else df
-
-
 def deformation_lookup(df: DataFrame, points: DataFrame, curve_id: str,
                        force: str = "force_n", out: str = "deformation_mm") -> DataFrame:
     """Deformation for each row's force by inverse lookup on one curve.
@@ -95,7 +88,7 @@ def deformation_lookup(df: DataFrame, points: DataFrame, curve_id: str,
         return df.withColumn(out, F.lit(None).cast("double"))
     f_first, d_first = F.lit(ends[0]["f_first"]), F.lit(ends[0]["d_first"])
     f_last, d_last = F.lit(ends[0]["f_last"]), F.lit(ends[0]["d_last"])
-    seg = _maybe_broadcast(seg.drop("curve_id"))
+    seg = seg.drop("curve_id")
     rows = df.withColumn("_bin", F.floor(F.col(force) / FORCE_BIN_N).cast("long"))
     f = rows[force]
     cond = ((rows["_bin"] == seg["_bin"]) & (f > f_first) & (f < f_last)

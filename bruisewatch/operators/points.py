@@ -30,7 +30,8 @@ def time_range(points: DataFrame, lookback: dt.timedelta, now: dt.datetime,
     """
     start = now - lookback
     t = F.col(time_col)
-    out = points.where((t >= F.lit(start).cast("timestamp_ntz")) & (t < F.lit(now).cast("timestamp_ntz")))
+    first, end = (F.lit(x.isoformat(sep=" ")).cast("timestamp_ntz") for x in (start, now))  # as text: no zone shifts them
+    out = points.where((t >= first) & (t < end))
     if date_col:
         d = F.col(date_col)
         out = out.where((d >= F.lit(start.date())) & (d <= F.lit(now.date())))
@@ -50,6 +51,13 @@ def canonical_names(df: DataFrame) -> DataFrame:
     return df.withColumnsRenamed({k: v for k, v in SHORT_TO_LONG.items() if k in df.columns})
 
 
+def without_rewrites(points: DataFrame) -> DataFrame:
+    """One row for each device, time and counter: a point that was written again is no new reading."""
+    key = ["address", "_time", "packet_id"]
+    rest = [c for c in points.columns if c not in key]
+    return points.groupBy(*key).agg(F.max(F.struct(*rest)).alias("_p")).select(*key, "_p.*")
+
+
 def to_long(points: DataFrame, fields: Sequence[str] = LONG_FIELDS) -> DataFrame:
     """One ``(_field, _value)`` record per point and field, values as doubles."""
     casted = points.select(*POINT_IDENTITY, *[F.col(f).cast("double").alias(f) for f in fields])
@@ -111,10 +119,13 @@ def upsert(store: DataFrame, new_points: DataFrame, order: str = "arrival_seq")
 
 
 def write_points(points: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write points partitioned by measurement and date, sorted by device and time."""
+    """Write points partitioned by measurement and date, sorted by device and time in each file.
+
+    Ranges of about equal size go to the tasks, so a large day is spread over several.
+    """
+    order = ["measurement", "date", "address", "_time"]
     with_date = points.withColumn("date", F.to_date("_time"))
-    (with_date.repartition("measurement", "date")
-     .sortWithinPartitions("address", "_time")
+    (with_date.repartitionByRange(*order).sortWithinPartitions(*order)
      .write.mode(mode).partitionBy("measurement", "date").parquet(path))
 
 

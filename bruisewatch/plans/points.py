@@ -118,11 +118,11 @@ def combine_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def fleet_zone_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone and impact-class histogram of every device session in the point store.
 
-    Tagged points (exact repeats collapsed) are split into sessions per
+    Tagged points (repeats and rewrites collapsed) are split into sessions per
     device at counter restarts; each session then goes through the same zone
     detection, 10 ms grid and class count as a recording.
     """
-    pts = P.canonical_names(_points(spark, data_dir).where(F.col("address").isNotNull()).distinct())
+    pts = P.canonical_names(P.without_rewrites(_points(spark, data_dir).where(F.col("address").isNotNull())))
     tagged = with_sessions(pts, time_col="_time")
     keys = ["address", "session"]
     grid = zone_grid(zoned_rows(tagged, keys), keys)

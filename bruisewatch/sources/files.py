@@ -1,7 +1,7 @@
 """CSV files: recordings, processed recordings, reports and their scans.
 
 Exports use a header, no index column and microsecond times
-(``yyyy-MM-dd HH:mm:ss.SSSSSS``), and scans always declare the schema, so a
+(``yyyy-MM-dd HH:mm:ss.SSSSSS``; times on a whole second may lack the fraction), and scans always declare the schema, so a
 write followed by a read gives back the same values.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from bruisewatch.schemas import RECORDING_CSV
 
-TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 CSV_OPTIONS = {"header": "true", "timestampNTZFormat": TIME_FORMAT, "nullValue": "",
                "emptyValue": "", "escapeQuotes": "true"}
 
@@ -45,3 +45,11 @@ def read_recordings(spark: SparkSession, path: str, key: str = "recording_id",
     df = spark.read.schema(schema).options(**CSV_OPTIONS, recursiveFileLookup="true").csv(path)
     ident = F.regexp_extract(F.col("_metadata.file_path"), f"{key}=(-?[0-9]+)", 1)
     return df.select(ident.cast("long").alias(key), *schema.fieldNames())
+
+
+def read_recording_files(spark: SparkSession, path: str, name: str = "recording",
+                         schema: StructType = RECORDING_CSV) -> DataFrame:
+    """Scan a folder of recording CSVs under any file name, which ``name`` keeps without its ending."""
+    df = spark.read.schema(schema).options(**CSV_OPTIONS, recursiveFileLookup="true").csv(path)
+    file = F.regexp_extract(F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))), r"^(.*?)(\.csv)?$", 1)
+    return df.select(file.alias(name), *schema.fieldNames())
