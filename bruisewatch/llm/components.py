@@ -30,7 +30,7 @@ def union(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         root = merged
 
 
-def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replaces a task's links by one for each node, to the smallest node that it is connected to there."""
     a, b, waiting = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), []
     size = 0
@@ -48,11 +48,12 @@ def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``component``, the smallest connected id, for every node that links to another.
 
-    ``links`` has two columns of 64-bit ids. First each task unites what it reads. Then
-    every round ties the neighbours of a node to its smallest one, first the larger
-    neighbours and then the smaller, until nothing changes. Each round is checkpointed.
+    ``links`` has two columns of 64-bit ids; the tasks that find many
+    reduce them with :func:`forest` first. Every round ties the neighbours of a node to its
+    smallest one, first the larger neighbours and then the smaller, until nothing changes.
+    Each round is checkpointed.
     """
-    links = links.toDF("a", "b").dropna().where("a <> b").mapInArrow(_forest, "a long, b long").checkpoint()
+    links = links.toDF("a", "b").dropna().where("a <> b").checkpoint()
     seen = None
     while True:
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bruisewatch.llm.components import connected_components
+from bruisewatch.llm.components import connected_components, forest
 from bruisewatch.llm.frames import free_name, let, lower_ascii
 from bruisewatch.llm.similar_sets import link_clusters, with_cells
 from bruisewatch.llm.text_arrays import blocks, buffer_of, laid_out, mix
@@ -128,7 +128,8 @@ def repeated_lines(documents: DataFrame, percent: int = 80, key: str = "doc_id",
     lines = documents.sparkSession.read.parquet(f"{work}/lines")
 
     keyed = lines.where("sketch is not null").select(F.explode("keys").alias("key"), "id", "sketch")
-    candidates = connected_components(keyed.repartition("key").sortWithinPartitions("key", "id").mapInArrow(_alike, "a long, b long"))
+    candidates = connected_components(keyed.repartition("key").sortWithinPartitions("key", "id").mapInArrow(
+        lambda batches: forest(_alike(batches)), "a long, b long"))
     first = lines.groupBy("id").agg(F.min(F.struct("doc", "line")).alias("first"), F.count("*").alias("copies"), F.max("size").alias("size"))
     found = with_cells(first.join(candidates, "id").withColumnRenamed("component", "cluster"))
     wanted = found.groupBy("first.doc").agg(F.collect_list(F.struct("first.line", "id", "cluster", "cells")).alias("wanted"))

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bruisewatch.llm.components import forest
 from bruisewatch.llm.text_arrays import laid_out
 
 #: Shingles that the index of one cell holds.
@@ -145,7 +146,8 @@ def link_clusters(members: DataFrame, percent: int, shingles: Callable[[pa.Array
         if out:
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*out, strict=True)], names=["a", "b"])
 
-    return dealt.repartition("cluster", "cell").sortWithinPartitions("cluster", "cell", "asks").mapInArrow(search, "a long, b long")
+    return dealt.repartition("cluster", "cell").sortWithinPartitions("cluster", "cell", "asks").mapInArrow(
+        lambda batches: forest(search(batches)), "a long, b long")
 
 
 def meeting(keys: DataFrame) -> DataFrame:
@@ -160,4 +162,5 @@ def meeting(keys: DataFrame) -> DataFrame:
             pairs = np.unique(np.stack([number[together + 1], number[together]]), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
 
-    return keys.repartition("key").sortWithinPartitions("key", "id").mapInArrow(link, "a long, b long")
+    return keys.repartition("key").sortWithinPartitions("key", "id").mapInArrow(
+        lambda batches: forest(link(batches)), "a long, b long")
