@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bruisewatch.functions.timecols import seconds_between, time_chunk
-from bruisewatch.operators.ordered import running_sums
+from bruisewatch.operators.ordered import running_sums, with_positions
 
 # Meter rate (samples per second) and the steady-state tail in seconds.
 METER_RATE = 291
@@ -80,6 +80,12 @@ def rolling_power(readings: DataFrame, size: int = ROLLING_SIZE) -> DataFrame:
     return out.drop("_chunk")
 
 
+def numbered_readings(readings: DataFrame) -> DataFrame:
+    """Rows of each run with ``pos``, their number from 0 in time order."""
+    rows = readings.withColumn("_chunk", time_chunk("_time", RUN_CHUNK_US))
+    return with_positions(rows, ["run_id"], RUN_ORDER, "_chunk").drop("_chunk")
+
+
 def tail_rows(rows: DataFrame, n: int = METER_RATE * TAIL_SECONDS) -> DataFrame:
     """The last ``n`` rows of each run by ``pos``: adds ``rank`` (1 = last) and ``kept_pos``."""
     counts = rows.groupBy("run_id").agg(F.count(F.lit(1)).alias("_n"))

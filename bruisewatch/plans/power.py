@@ -45,7 +45,7 @@ def rolling_power_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def power_tail_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final 2,910 rows (ten seconds) of each run, latest first."""
     r = _readings(spark, data_dir)
-    t = PW.tail_rows(PW.rolling_power(r))
+    t = PW.tail_rows(PW.numbered_readings(r))
     return t.select("run_id", F.col("rank").cast("int").alias("rank"), "_time", "current_ma", "voltage")
 
 
