@@ -20,8 +20,8 @@ from bruisewatch.operators.ordered import running_sums, with_last_valid, with_ne
 DEFAULT_LINE = "test"
 # Chunk of a device's packet stream: one hour of its clock.
 PACKET_CHUNK_US = 3_600_000_000
-# Target number of arrival-order chunks per table for message streams.
-SEQ_CHUNKS = 4096
+# Arrival numbers in one chunk of a message stream.
+SEQ_CHUNK = 50_000
 
 
 def known_devices(df: DataFrame, registry: DataFrame) -> DataFrame:
@@ -42,19 +42,6 @@ def device_names(registry: DataFrame, prefix: str = "Tag-") -> DataFrame:
     return registry.select("address", F.concat(F.lit(prefix), F.right(digits, F.lit(4))).alias("name"))
 
 
-def seq_chunk(df: DataFrame, seq: str = "arrival_seq", chunks: int = SEQ_CHUNKS) -> Column:
-    """Chunk of an arrival sequence number: equal-width ranges over the table.
-
-    The range is read with one small aggregate, so chunks follow the data
-    whatever the numbering.
-    """
-    lo, hi = df.agg(F.min(seq), F.max(seq)).first()
-    if lo is None:
-        return F.lit(0).cast("long")
-    width = max(1, -(-(hi - lo + 1) // chunks))
-    return F.floor((F.col(seq) - F.lit(lo)) / F.lit(width)).cast("long")
-
-
 def line_as_of(messages: DataFrame, initial: Column | None = None, keep_all: bool = False) -> DataFrame:
     """Tag each motion message with the line last assigned to its device before it.
 
@@ -66,7 +53,7 @@ def line_as_of(messages: DataFrame, initial: Column | None = None, keep_all: boo
     m = messages.withColumns({"address": topic_address(F.col("topic")),
                               "_label": F.when(F.col("topic").contains(LINE_KIND),
                                                line_label(F.col("payload")))})
-    m = m.withColumn("_chunk", seq_chunk(messages))
+    m = m.withColumn("_chunk", F.floor(F.col("arrival_seq") / SEQ_CHUNK))
     m = with_last_valid(m, ["address"], ["arrival_seq"], "_chunk", ["_label"], "forward", "_lv")
     # The carried value at an assignment is the assignment itself; readings
     # only ever follow, so "at or before" equals "strictly before" for them.
@@ -77,17 +64,21 @@ def line_as_of(messages: DataFrame, initial: Column | None = None, keep_all: boo
     return out.drop("_label", "_lv_label", "_chunk")
 
 
-def current_device_lines(messages: DataFrame, registry: DataFrame) -> DataFrame:
-    """The registry refreshed with each device's latest line assignment."""
+def latest_assignments(messages: DataFrame) -> DataFrame:
+    """Each device's last assigned ``label`` with its ``last_seq``, and how many ``assignments`` it got."""
     a = messages.where(F.col("topic").contains(LINE_KIND)).select(
         topic_address(F.col("topic")).alias("address"), "arrival_seq",
         line_label(F.col("payload")).alias("label"))
-    latest = a.groupBy("address").agg(F.max_by("label", "arrival_seq").alias("_label"),
-                                      F.count(F.lit(1)).alias("assignments"),
-                                      F.max("arrival_seq").alias("last_seq"))
-    out = registry.select("address", "production_line").join(latest, "address", "left")
-    return out.select("address", F.coalesce("_label", "production_line").alias("production_line"),
-                      F.coalesce("assignments", F.lit(0)).cast("long").alias("assignments"), "last_seq")
+    return a.groupBy("address").agg(F.max_by("label", "arrival_seq").alias("label"),
+                                    F.count(F.lit(1)).alias("assignments"),
+                                    F.max("arrival_seq").alias("last_seq"))
+
+
+def current_device_lines(messages: DataFrame, registry: DataFrame) -> DataFrame:
+    """The registry, all its columns kept, with each device's latest line, ``assignments`` and ``last_seq``."""
+    out = registry.join(latest_assignments(messages), "address", "left")
+    return out.withColumns({"production_line": F.coalesce("label", "production_line"),
+                            "assignments": F.coalesce("assignments", F.lit(0)).cast("long")}).drop("label")
 
 
 def unregistered_devices(messages: DataFrame, registry: DataFrame) -> DataFrame:

@@ -39,11 +39,15 @@ def bucket_start(bucket: str | Column = "b", step_us: int = STEP_US) -> Column:
 def explode_range(df: DataFrame, lo: str, hi: str, name: str, block: int = GAP_BLOCK) -> DataFrame:
     """One row per integer in [lo, hi] for each input row; none when lo > hi.
 
-    Ranges are cut into blocks first so a long gap never becomes one array.
+    Ranges are cut into blocks first, which are dealt out to all tasks: a long gap
+    never becomes one array or one task's work.
     """
     span = F.col(hi) - F.col(lo)
     blocks = df.where(span >= 0).withColumn(
         "_blk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor(span / block).cast("long"))))
+    # A fixed number of tasks, since adaptive execution would join blocks that are small only until they are expanded.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = blocks.repartition(tasks, lo, "_blk")
     start = F.col(lo) + F.col("_blk") * F.lit(block)
     stop = F.least(F.col(hi), start + F.lit(block - 1))
     return blocks.withColumn(name, F.explode(F.sequence(start, stop))).drop("_blk")

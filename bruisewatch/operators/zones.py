@@ -23,6 +23,8 @@ from bruisewatch.schemas import ACCEL
 # Scores are compared after rounding to this many decimals, so that the last
 # bit of a floating-point sum cannot move a peak.
 SCORE_DECIMALS = 9
+# Candidates whose neighbourhoods one task looks at together.
+CANDIDATES = 20_000
 
 
 def positioned_magnitudes(recordings: DataFrame, keys: Sequence[str] = ("recording_id",),
@@ -53,20 +55,17 @@ def change_scores(positioned: DataFrame, keys: Sequence[str] = ("recording_id",)
     """
     keys = list(keys)
     h = width // 2
-    counts = positioned.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    # Exclusive prefix sum X[j] = sum of m over positions before j.
-    prefix = positioned.select(*keys, "pos", (F.col("_msum") - F.col("m").cast("decimal(38,18)"))
-                               .alias("X"))
-    needed = prefix.where((F.col("pos") % jump == 0) | ((F.col("pos") - h) % jump == 0)
-                          | ((F.col("pos") + h) % jump == 0))
-    cand = (needed.where((F.col("pos") % jump == 0) & (F.col("pos") >= h))
-            .join(counts, keys).where(F.col("pos") < F.col("_n") - h))
-    left = needed.select(*keys, (F.col("pos") + h).alias("pos"), F.col("X").alias("X_lo"))
-    right = needed.select(*keys, (F.col("pos") - h).alias("pos"), F.col("X").alias("X_hi"))
-    joined = cand.join(left, [*keys, "pos"]).join(right, [*keys, "pos"])
-    diff = (F.lit(2) * F.col("X") - F.col("X_lo") - F.col("X_hi")).cast("double") / F.lit(float(h))
-    return joined.select(*keys, F.col("pos").cast("int").alias("pos"),
-                         (F.lit(h / 2.0) * diff * diff).alias("score"))
+    pos, side, total = F.col("pos"), F.col("_use.side"), F.col("_before")
+    # The sum of m before a position serves three candidates: there, h later and h earlier.
+    uses = F.array(*[F.struct((pos + shift).alias("pos"), F.lit(shift).alias("side")) for shift in (h, 0, -h)])
+    sums = (positioned.select(*keys, (F.col("_msum") - F.col("m").cast("decimal(38,18)")).alias("_before"),
+                              F.explode(uses).alias("_use"))
+            .where((F.col("_use.pos") % jump == 0) & (F.col("_use.pos") >= h))
+            .groupBy(*keys, F.col("_use.pos").cast("int").alias("pos"))
+            .agg(F.max(F.when(side == h, total)).alias("_lo"), F.max(F.when(side == 0, total)).alias("_at"),
+                 F.max(F.when(side == -h, total)).alias("_hi")))
+    diff = (F.lit(2) * F.col("_at") - F.col("_lo") - F.col("_hi")).cast("double") / F.lit(float(h))
+    return sums.dropna(subset=["_lo", "_at", "_hi"]).select(*keys, "pos", (F.lit(h / 2.0) * diff * diff).alias("score"))
 
 
 def change_points(scores: DataFrame, keys: Sequence[str] = ("recording_id",),
@@ -84,14 +83,19 @@ def change_points(scores: DataFrame, keys: Sequence[str] = ("recording_id",),
     cand = scores.withColumns({"_idx": ((F.col("pos") - k0) / jump).cast("long"),
                                "_rs": F.round("score", SCORE_DECIMALS)})
     sizes = cand.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c"))
-    offsets = [o for o in range(-order, order + 1) if o != 0]
-    probes = (cand.join(sizes, keys)
-              .select(*keys, "_idx", "_c", F.explode(F.array(*[F.lit(o) for o in offsets])).alias("_off"))
-              .select(*keys, "_idx", F.pmod(F.col("_idx") + F.col("_off"), F.col("_c")).alias("_nidx")))
-    neighbours = cand.select(*keys, F.col("_idx").alias("_nidx"), F.col("_rs").alias("_nrs"))
-    best = (probes.join(neighbours, [*keys, "_nidx"])
-            .groupBy(*keys, "_idx").agg(F.max("_nrs").alias("_nmax")))
-    peaks = cand.join(best, [*keys, "_idx"]).where(F.col("_rs") > F.col("_nmax"))
+    # Near the ends of the list a score also stands beyond the other end; and every part
+    # of a long list gets the scores just outside it too.
+    turns = F.ceil(F.lit(order) / F.col("_c"))
+    place = F.col("_place")
+    parts = F.array_distinct(F.array(*[F.floor((place + o) / CANDIDATES) for o in (-order, 0, order)]))
+    placed = (cand.join(sizes, keys).withColumn("_turn", F.explode(F.sequence(-turns, turns)))
+              .withColumn("_place", F.col("_idx") + F.col("_turn") * F.col("_c"))
+              .where((place >= -order) & (place < F.col("_c") + order))
+              .withColumn("_part", F.explode(parts)))
+    along = Window.partitionBy(*keys, "_part").orderBy("_place")
+    around = F.greatest(F.max("_rs").over(along.rangeBetween(-order, -1)), F.max("_rs").over(along.rangeBetween(1, order)))
+    peaks = placed.withColumn("_around", around).where(
+        (F.col("_turn") == 0) & (F.col("_part") == F.floor(place / CANDIDATES)) & (F.col("_rs") > F.col("_around")))
     w = Window.partitionBy(*keys).orderBy(F.col("_rs").desc(), F.col("pos").desc())
     ranked = peaks.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n_breaks)
     return ranked.select(*keys, F.col("rank").cast("int"), F.col("pos").cast("int"), "score")

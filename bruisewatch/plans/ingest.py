@@ -15,6 +15,7 @@ from bruisewatch.functions import motion as M
 from bruisewatch.functions.text import LINE_KIND, MOTION_KIND, PACKET_PATTERN, packet_fields, topic_address
 from bruisewatch.operators import decode as D
 from bruisewatch.operators import devices as V
+from bruisewatch.operators.points import write_points
 from bruisewatch.operators.recordings import calibrate
 from bruisewatch.schemas import CHANNELS, POINT_FIELDS, SHORT_TO_LONG
 from bruisewatch.session import run_dir
@@ -179,7 +180,8 @@ def current_device_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     refreshed = V.current_device_lines(_messages(spark, data_dir), _registry(spark, data_dir))
     path = f"{run_dir(spark, 'device_registry')}/registry"
     refreshed.write.parquet(path)
-    return spark.read.schema(refreshed.schema).parquet(path)
+    return spark.read.schema(refreshed.schema).parquet(path).select(
+        "address", "production_line", "assignments", "last_seq")
 
 
 def ingest_messages(messages: DataFrame, registry: DataFrame) -> DataFrame:
@@ -198,22 +200,36 @@ def ingest_messages(messages: DataFrame, registry: DataFrame) -> DataFrame:
     return motion.withColumns({"measurement": F.lit(MEASUREMENT), "production_line": F.col("line")})
 
 
+def message_outcomes(messages: DataFrame, registry: DataFrame, ingested: DataFrame) -> DataFrame:
+    """How many ``messages`` had each ``outcome``.
+
+    Every message is ``motion`` of a registered device or ``ignored``. What
+    :func:`ingest_messages` made of the former is ``accepted`` or ``rejected``.
+    """
+    topic = F.col("topic")
+    motion = F.col("registered") & topic.contains(MOTION_KIND) & ~topic.contains(LINE_KIND)
+    read = V.known_devices(messages.select("topic", topic_address(topic).alias("address")), registry)
+    return (read.select(F.when(motion, "motion").otherwise("ignored").alias("outcome"))
+            .unionByName(ingested.select(F.when(F.col("reason").isNull(), "accepted").otherwise("rejected").alias("outcome")))
+            .groupBy("outcome").agg(F.count(F.lit(1)).alias("messages")))
+
+
 def message_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch broker job: tagged motion points for registered devices.
 
-    Writes the points partitioned by measurement and date and the rejected
-    motion payloads to a quarantine, then returns the points written.
+    Writes the points partitioned by measurement and date, the rejected
+    motion payloads to a quarantine and the number of messages by outcome,
+    then returns the points written.
     """
-    msgs = _messages(spark, data_dir)
-    ingested = ingest_messages(msgs, _registry(spark, data_dir))
+    msgs, registry = _messages(spark, data_dir), _registry(spark, data_dir)
+    ingested = ingest_messages(msgs, registry)
     out = run_dir(spark, "message_ingest")
     ingested.write.parquet(f"{out}/staged")
     staged = spark.read.schema(ingested.schema).parquet(f"{out}/staged")
     staged.where(F.col("reason").isNotNull()).select("arrival_seq", "topic", "payload", "reason") \
         .write.parquet(f"{out}/quarantine")
-    points = staged.where(F.col("reason").isNull()).select("arrival_seq", *POINT_COLUMNS)
-    (points.withColumn("date", F.to_date("_time")).write
-     .partitionBy("measurement", "date").parquet(f"{out}/points"))
+    message_outcomes(msgs, registry, staged).write.parquet(f"{out}/outcomes")
+    write_points(staged.where(F.col("reason").isNull()).select("arrival_seq", *POINT_COLUMNS), f"{out}/points")
     return spark.read.parquet(f"{out}/points").select("arrival_seq", *POINT_COLUMNS)
 
 

@@ -5,40 +5,53 @@ schema from another source fits as well). Every sink is checkpointed:
 file sinks commit through their own log, and ``foreachBatch`` sinks write
 each micro-batch into a folder named by its batch id with overwrite, so a
 retried batch replaces its own output instead of adding to it.
+
+A stream processes what has landed and stops, or keeps running when it gets
+another trigger, such as ``{"processingTime": "10 seconds"}``. All functions
+return the started query.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
-from bruisewatch.functions.text import LINE_KIND, MOTION_KIND, line_label, topic_address
 from bruisewatch.operators import decode as D
-from bruisewatch.streaming.line_state import track_line
-from bruisewatch.plans.ingest import MEASUREMENT, POINT_COLUMNS, gateway_readings
+from bruisewatch.operators.devices import latest_assignments
+from bruisewatch.operators.points import write_points
+from bruisewatch.plans.ingest import MEASUREMENT, POINT_COLUMNS, gateway_readings, ingest_messages
 from bruisewatch.schemas import CHANNELS, PACKET_LOG, POINT_FIELDS, SENSOR_MESSAGES
 from bruisewatch.sources.files import CSV_OPTIONS
 
 RECORDING_COLUMNS = ["_time", "packet_id", *CHANNELS]
 
 
-def read_landing(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files landing in ``path``, oldest first."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(path))
+#: Process all that has landed, then stop.
+AVAILABLE = {"availableNow": True}
+
+
+def read_landing(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the Parquet files landing in ``path``, oldest first, all new ones at once unless limited."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
-def packet_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def packet_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     return read_landing(spark, path, PACKET_LOG, files_per_batch)
 
 
-def message_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def message_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     return read_landing(spark, path, SENSOR_MESSAGES, files_per_batch)
 
 
+def _writer(df: DataFrame, checkpoint: str, trigger: dict | None) -> DataStreamWriter:
+    return df.writeStream.option("checkpointLocation", checkpoint).outputMode("append").trigger(**(trigger or AVAILABLE))
+
+
 def reading_stream(packets: DataFrame, registry: DataFrame) -> DataFrame:
     """Decoded, calibrated readings of registered devices (stream-static join).
 
@@ -47,83 +60,61 @@ def reading_stream(packets: DataFrame, registry: DataFrame) -> DataFrame:
     return gateway_readings(packets, registry)
 
 
-def run_to_parquet(df: DataFrame, path: str, checkpoint: str, partition_by: tuple[str, ...] = ()) -> StreamingQuery:
-    """Append a stream to Parquet files until the available input is processed."""
-    writer = df.writeStream.format("parquet").option("checkpointLocation", checkpoint) \
-        .outputMode("append").trigger(availableNow=True)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    q = writer.start(path)
-    q.awaitTermination()
-    return q
+def start_to_parquet(df: DataFrame, path: str, checkpoint: str, partition_by: tuple[str, ...] = (),
+                     trigger: dict | None = None) -> StreamingQuery:
+    """Append a stream to Parquet files."""
+    writer = _writer(df, checkpoint, trigger).format("parquet")
+    return (writer.partitionBy(*partition_by) if partition_by else writer).start(path)
 
 
-def run_to_csv(readings: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+def start_to_csv(readings: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append readings to recording CSVs, one folder per device.
 
     Every reading is written as it arrives; the header and microsecond time
     format match the batch exports.
     """
-    q = (readings.select("address", *RECORDING_COLUMNS).writeStream.format("csv")
-         .options(**CSV_OPTIONS).option("checkpointLocation", checkpoint).partitionBy("address")
-         .outputMode("append").trigger(availableNow=True).start(path))
-    q.awaitTermination()
-    return q
-
+    return (_writer(readings.select("address", *RECORDING_COLUMNS), checkpoint, trigger).format("csv")
+            .options(**CSV_OPTIONS).partitionBy("address").start(path))
 
-# ---- per-device production-line state -----------------------------------------
 
-_STATE = StructType([StructField("line", StringType()), StructField("last_seq", LongType())])
-_TAGGED_FIELDS = [("arrival_seq", LongType()), ("topic", StringType()), ("payload", StringType()),
-                  ("address", StringType()), ("production_line", StringType())]
-TAGGED = StructType([StructField(n, t) for n, t in _TAGGED_FIELDS])
+# ---- messages, with each device's production line as state ----------------------
 
+def _ingest_batch(batch: DataFrame, batch_id: int, registry: DataFrame, base: str) -> None:
+    """Write one micro-batch's points and rejects, and every assigned device's line after it.
 
-def tagged_message_stream(messages: DataFrame, registry: DataFrame) -> DataFrame:
-    """Motion messages of registered devices tagged with their current line.
-
-    Needs a source that delivers each device's messages in arrival order
-    across micro-batches.
+    The lines after the batch before are its state, a row for each device, so
+    a retried batch starts from the same lines. Messages are tagged by the same
+    joins as in the batch job: no task holds all messages of a device.
     """
-    topic = F.col("topic")
-    routed = messages.withColumns({
-        "address": topic_address(topic),
-        "_kind": F.when(topic.contains(LINE_KIND), F.lit(LINE_KIND))
-                  .when(topic.contains(MOTION_KIND), F.lit(MOTION_KIND)),
-        "_label": F.when(topic.contains(LINE_KIND), line_label(F.col("payload")))})
-    reg = registry.select("address", F.col("production_line").alias("_registered_line"))
-    known = routed.where(F.col("_kind").isNotNull()).join(reg, "address", "inner")
-    return known.groupBy("address").applyInPandasWithState(
-        track_line, TAGGED, _STATE, "append", GroupStateTimeout.NoTimeout)
-
-
-def decode_tagged(tagged: DataFrame) -> DataFrame:
-    """Decode tagged motion messages into points, keeping ``reason`` for rejects."""
-    d = D.with_motion_decode(tagged).withColumn("measurement", F.lit(MEASUREMENT))
-    return d.select("arrival_seq", "topic", "payload", "reason", *POINT_COLUMNS)
-
-
-def write_points_and_quarantine(batch: DataFrame, batch_id: int, points_path: str,
-                                quarantine_path: str) -> None:
-    """Write one micro-batch: accepted points by measurement and date, rejects apart."""
+    spark = batch.sparkSession
     batch = batch.persist()
-    ok = batch.where(F.col("reason").isNull()).select("arrival_seq", *POINT_COLUMNS)
-    (ok.withColumn("date", F.to_date("_time")).write.mode("overwrite")
-     .partitionBy("measurement", "date").parquet(f"{points_path}/batch={batch_id}"))
-    (batch.where(F.col("reason").isNotNull()).select("arrival_seq", "topic", "payload", "reason")
-     .write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}"))
+    new = latest_assignments(batch).where(F.col("label").isNotNull()).select("address", "label", "last_seq")
+    if batch_id:
+        lines = spark.read.schema(new.schema).parquet(f"{base}/lines/batch={batch_id - 1}")
+    else:
+        lines = new.limit(0)
+    known = registry.join(lines, "address", "left").select(
+        "address", F.coalesce("label", "production_line").alias("production_line"))
+    tagged = ingest_messages(batch, known).persist()
+    write_points(tagged.where(F.col("reason").isNull()).select("arrival_seq", *POINT_COLUMNS),
+                 f"{base}/points/batch={batch_id}", "overwrite")
+    (tagged.where(F.col("reason").isNotNull()).select("arrival_seq", "topic", "payload", "reason")
+     .write.mode("overwrite").parquet(f"{base}/quarantine/batch={batch_id}"))
+    (lines.unionByName(new).groupBy("address").agg(F.max_by("label", "last_seq").alias("label"), F.max("last_seq").alias("last_seq"))
+     .write.mode("overwrite").parquet(f"{base}/lines/batch={batch_id}"))
+    tagged.unpersist()
     batch.unpersist()
 
 
-def run_message_ingest(messages: DataFrame, registry: DataFrame, points_path: str, quarantine_path: str,
-                       checkpoint: str) -> StreamingQuery:
-    """Run the stateful message ingestion until the available input is processed."""
-    decoded = decode_tagged(tagged_message_stream(messages, registry))
-    q = (decoded.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-         .foreachBatch(lambda b, i: write_points_and_quarantine(b, i, points_path, quarantine_path))
-         .start())
-    q.awaitTermination()
-    return q
+def start_message_ingest(messages: DataFrame, registry: DataFrame, base: str, checkpoint: str,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Write tagged motion points to ``points``, rejects to ``quarantine`` and device lines to ``lines`` under ``base``.
+
+    Needs a source that delivers each device's messages in arrival order
+    across micro-batches; inside one, any order will do.
+    """
+    return _writer(messages, checkpoint, trigger).foreachBatch(
+        lambda batch, number: _ingest_batch(batch, number, registry, base)).start()
 
 
 # ---- fan-out to several sinks ------------------------------------------------
@@ -134,16 +125,14 @@ def _fan_out_batch(batch: DataFrame, batch_id: int, base: str, prefix: str) -> N
      .partitionBy("address").csv(f"{base}/csv/batch={batch_id}"))
     points = batch.select(F.lit(MEASUREMENT).alias("measurement"), "address", "production_line", "_time",
                           "packet_id", *[F.col(c).alias(s) for s, c in zip(POINT_FIELDS, CHANNELS)])
-    (points.withColumn("date", F.to_date("_time")).write.mode("overwrite")
-     .partitionBy("measurement", "date").parquet(f"{base}/points/batch={batch_id}"))
+    write_points(points, f"{base}/points/batch={batch_id}", "overwrite")
     raw = points.select("address", F.col("_time").alias("received_at"), "packet_id", *POINT_FIELDS)
     D.encode_messages(raw, prefix).write.mode("overwrite").parquet(f"{base}/messages/batch={batch_id}")
     batch.unpersist()
 
 
-def run_fan_out(readings: DataFrame, base: str, checkpoint: str, prefix: str = MEASUREMENT) -> StreamingQuery:
+def start_fan_out(readings: DataFrame, base: str, checkpoint: str, prefix: str = MEASUREMENT,
+                  trigger: dict | None = None) -> StreamingQuery:
     """Send every reading to the recording CSVs, the point store and outbound messages."""
-    q = (readings.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-         .foreachBatch(lambda b, i: _fan_out_batch(b, i, base, prefix)).start())
-    q.awaitTermination()
-    return q
+    return _writer(readings, checkpoint, trigger).foreachBatch(
+        lambda batch, number: _fan_out_batch(batch, number, base, prefix)).start()
