@@ -13,9 +13,6 @@ from bruisewatch.operators.ordered import running_sums, with_neighbour
 from bruisewatch.operators.recording_order import CHUNK_US, RECORDING_ORDER, add_time_chunk
 from bruisewatch.schemas import ACCEL, CHANNELS, GYRO
 
-# Columns that are analysis helpers rather than sensor channels.
-HELPER_COLUMNS = ("action", "packet_id", "time_diff")
-
 
 def calibrate(df: DataFrame, accel_lsb: float = ACCEL_LSB, gyro_lsb: float = GYRO_LSB) -> DataFrame:
     """Raw counts to g and degrees per second; quaternions are left as they are."""

@@ -13,7 +13,7 @@ from bruisewatch.operators.devices import with_sessions
 from bruisewatch.plans.ingest import ingest_messages
 from bruisewatch.schemas import CHANNELS, POINT_FIELDS, POINT_IDENTITY
 from bruisewatch.session import run_dir
-from bruisewatch.sources.files import write_csv
+from bruisewatch.sources.files import read_csv, write_csv
 from bruisewatch.sources.tables import read_table
 
 POINT_COLUMNS = ["measurement", "address", "production_line", "_time", "packet_id", *POINT_FIELDS]
@@ -78,7 +78,7 @@ def export_points_wide(spark: SparkSession, data_dir: str, measurement: str = "m
     conflicts.write.parquet(f"{out}/conflicts")
     wide = P.canonical_names(unique).select(*POINT_IDENTITY, "packet_id", *CHANNELS)
     write_csv(wide, f"{out}/extract")
-    return wide
+    return read_csv(spark, f"{out}/extract", wide.schema)
 
 
 def write_point_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,8 +48,9 @@ def _report(survey: DataFrame) -> DataFrame:
 def signal_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survey report of strength and spacing for all pairs, written as CSV."""
     report = _report(_survey(spark, data_dir))
-    write_csv(report, f"{run_dir(spark, 'signal_report')}/report")
-    return report
+    path = f"{run_dir(spark, 'signal_report')}/report"
+    write_csv(report, path)
+    return read_csv(spark, path, report.schema)
 
 
 def sort_survey(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,6 +19,10 @@ TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 CSV_OPTIONS = {"header": "true", "timestampNTZFormat": TIME_FORMAT, "nullValue": "",
                "emptyValue": "", "escapeQuotes": "true"}
 
+# Headings of a power meter's export, and the name and type of each in the power log.
+METER_COLUMNS = [("Reading", "reading", "double"), ("Value", "value", "double"), ("Date", "date", "string"),
+                 ("Time", "time", "string"), ("Fractional Seconds", "fractional_seconds", "double")]
+
 
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
     """Write ``df`` as header CSV files, optionally one folder per partition value."""
@@ -47,9 +51,38 @@ def read_recordings(spark: SparkSession, path: str, key: str = "recording_id",
     return df.select(ident.cast("long").alias(key), *schema.fieldNames())
 
 
+def _file_stem() -> Column:
+    """The name of the file that a row comes from, without its ending."""
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return F.regexp_extract(name, r"^(.*?)(\.csv)?$", 1)
+
+
 def read_recording_files(spark: SparkSession, path: str, name: str = "recording",
                          schema: StructType = RECORDING_CSV) -> DataFrame:
     """Scan a folder of recording CSVs under any file name, which ``name`` keeps without its ending."""
     df = spark.read.schema(schema).options(**CSV_OPTIONS, recursiveFileLookup="true").csv(path)
-    file = F.regexp_extract(F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))), r"^(.*?)(\.csv)?$", 1)
-    return df.select(file.alias(name), *schema.fieldNames())
+    return df.select(_file_stem().alias(name), *schema.fieldNames())
+
+
+def read_curves(spark: SparkSession, path: str) -> DataFrame:
+    """Scan material curves, a CSV each: ``curve_id`` (the file's name), ``knot``, ``deformation_mm`` and ``force_n``.
+
+    A file has a header and two columns in this order; blanks before values and a comma
+    at the end of a line are allowed. Knots are numbered from 0 by rising deformation.
+    """
+    rows = (spark.read.schema("deformation_mm double, force_n double")
+            .options(header="true", ignoreLeadingWhiteSpace="true", ignoreTrailingWhiteSpace="true").csv(path))
+    rows = rows.select(_file_stem().alias("curve_id"), "deformation_mm", "force_n").dropna()
+    along = Window.partitionBy("curve_id").orderBy("deformation_mm", "force_n")
+    return rows.select("curve_id", (F.row_number().over(along) - 1).alias("knot"), "deformation_mm", "force_n")
+
+
+def read_power_exports(spark: SparkSession, path: str) -> DataFrame:
+    """Scan power-meter exports, a CSV for each ``run`` (the file's name), as the columns of the power log.
+
+    Columns are found by their headings, which all files share; others are left out.
+    Values that are no numbers become null.
+    """
+    rows = spark.read.options(header="true", ignoreLeadingWhiteSpace="true", ignoreTrailingWhiteSpace="true").csv(path)
+    return rows.select(_file_stem().alias("run"), *[
+        F.col(f"`{heading}`").try_cast(kind).alias(name) for heading, name, kind in METER_COLUMNS])
