@@ -116,9 +116,8 @@ def select_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_packets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recordings as a replayable gateway packet log (two-decimal values)."""
     rec = _recordings(spark, data_dir).dropna(subset=CHANNELS)
-    v = lambda cols: F.concat_ws(",", *[format_2dp(c) for c in cols])
-    payload = F.concat(F.col("packet_id").cast("string"), F.lit(",G:"), v(GYRO), F.lit(",A:"), v(ACCEL),
-                       F.lit(",Q:"), v(QUAT))
+    gyro, accel, quat = (F.concat_ws(",", *[format_2dp(c) for c in cols]) for cols in (GYRO, ACCEL, QUAT))
+    payload = F.concat(F.col("packet_id").cast("string"), F.lit(",G:"), gyro, F.lit(",A:"), accel, F.lit(",Q:"), quat)
     return rec.select("recording_id", F.col("_time").alias("received_at"), payload.alias("payload"))
 
 
