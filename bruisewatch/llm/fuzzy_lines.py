@@ -20,7 +20,7 @@ from bruisewatch.llm.similar_sets import link_clusters, with_cells
 from bruisewatch.llm.text_arrays import blocks, buffer_of, laid_out, mix
 from bruisewatch.session import run_dir
 
-CHARACTERS = 7
+CHARACTERS = 5
 #: Lines that are 80 % similar share a band with a probability of 99.7 %, those of 90 % with nearly 1.
 BANDS = 8
 BAND_ROWS = 3
