@@ -36,16 +36,27 @@ _FACTORS = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64
 
 
 def character_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of every run of ``CHARACTERS`` characters of each text, A-Z lower-cased, and their n + 1 offsets."""
+    """Hashes of every run of ``CHARACTERS`` characters of each text, A-Z lower-cased, and their n + 1 offsets.
+
+    A text with fewer characters, but not none, gives all of them as one shingle.
+    """
     data, offsets = buffer_of(texts)
     letters = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
     letters += np.uint64(32) * ((letters > 64) & (letters < 91))
     before = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
     borders = before[offsets]
-    runs = np.zeros(max(len(letters) - CHARACTERS + 1, 0), dtype=np.uint64)
+    lengths = np.diff(borders)
+    letters = np.concatenate([letters, np.zeros(CHARACTERS - 1, dtype=np.uint64)])
+    runs = np.zeros(len(letters) - CHARACTERS + 1, dtype=np.uint64)
     for k in range(CHARACTERS):
         runs = (runs << np.uint64(12)) + (runs >> np.uint64(9)) + letters[k : k + len(runs)]
-    counts = np.maximum(np.diff(borders) - CHARACTERS + 1, 0)
+    for size in range(1, CHARACTERS):
+        at = borders[:-1][lengths == size]
+        whole = np.full(len(at), size, dtype=np.uint64)
+        for k in range(size):
+            whole = mix(whole + letters[at + k])
+        runs[at] = whole
+    counts = np.where(lengths < CHARACTERS, np.minimum(lengths, 1), lengths - CHARACTERS + 1)
     return mix(runs[laid_out(borders[:-1], counts)]), np.concatenate([[0], np.cumsum(counts)])
 
 
@@ -117,13 +128,15 @@ def repeated_lines(documents: DataFrame, percent: int = 80, key: str = "doc_id",
 
     Lines whose character shingles are at least ``percent`` similar are linked, and of all
     lines that links connect, the first by id and position isn't a repeat. Lines of fewer
-    characters than a shingle repeat nothing. Documents without repeats, or without an id,
-    have no row; rows that share an id count as one document.
+    characters than a shingle repeat only equal ones, and blank lines, which part
+    paragraphs, repeat nothing. Documents without repeats, or without an id, have no row;
+    rows that share an id count as one document.
     """
     work = run_dir(documents.sparkSession, "repeated_lines")
     texts = documents.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).dropna()
     (texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "value"))
-     .withColumn("size", F.length("value") - CHARACTERS + 1).where("size > 0").withColumn("id", _line_id(F.col("value")))
+     .where(F.col("value").rlike(r"\S")).withColumn("size", F.greatest(F.length("value") - CHARACTERS + 1, F.lit(1)))
+     .withColumn("id", _line_id(F.col("value")))
      .mapInArrow(_keyed, "doc long, line int, id long, size int, sketch long, keys array<long>").write.parquet(f"{work}/lines"))
     lines = documents.sparkSession.read.parquet(f"{work}/lines")
 
