@@ -154,6 +154,10 @@ class _Stream:
             if part.lstrip(b"\r\n").startswith(b"WARC/") and length:
                 self.head, self.parts, self.missing = part.lstrip(b"\r\n"), [], int(length[1])
             return None
+        if self.parts and self.missing == 2 and part.startswith(b"\r\n"):  # the block ends in a line break, so it was cut there
+            record, self.head = _parsed(self.head, END.join(self.parts) + b"\r\n"), None
+            self.add(part[2:])
+            return record
         self.missing -= len(part) + (len(END) if self.parts else 0)
         self.parts.append(part)
         if self.missing > 0:
