@@ -50,21 +50,24 @@ def labelled_sample(spark: SparkSession, data_dir: str, label: str, size: int) -
 
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archives the crawled pages, equal payloads once, and reports each page as the archives have it."""
+    """Archives the crawled pages, equal payloads once, and reports each page as the archives have it.
+
+    A record is named by its page and the row it was read from, so that repeated rows and pages without an id stay apart.
+    """
     work = run_dir(spark, "archive_pages")
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
-    pages = read(spark, data_dir, "pages").select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
+    row = F.concat_ws("-", F.hex(F.xxhash64("_metadata.file_path")), "_metadata.row_index")
+    record = F.concat(F.lit("urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(":"), row)
+    pages = read(spark, data_dir, "pages").select(
+        "page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"), record.alias("record"))
     (pages.where(F.length("payload") >= REVISIT_BYTES).groupBy("digest")
-     .agg(F.max("page_id").alias("kept_id"), F.count("*").alias("copies")).where("copies > 1")
-     .select("digest", "kept_id").write.parquet(f"{work}/copies"))
-
-    def identity(page: str) -> Column:
-        return F.concat(F.lit("urn:page:"), F.coalesce(F.col(page).cast("string"), F.lit("")), F.lit(":"), F.col("digest"))
+     .agg(F.max(F.struct("page_id", "record")).alias("kept"), F.count("*").alias("copies")).where("copies > 1")
+     .select("digest", F.col("kept.record").alias("kept")).write.parquet(f"{work}/copies"))
 
-    copies = spark.read.schema("digest string, kept_id long").parquet(f"{work}/copies")
+    copies = spark.read.schema("digest string, kept string").parquet(f"{work}/copies")
     warc.write_archives(
-        pages.join(copies, "digest", "left"), f"{work}/archives", identity("page_id"), F.col("url"), F.col("payload"),
-        F.when(~F.col("page_id").eqNullSafe(F.col("kept_id")) & F.col("kept_id").isNotNull(), identity("kept_id")), F.col("digest"))
+        pages.join(copies, "digest", "left"), f"{work}/archives", F.col("record"), F.col("url"), F.col("payload"),
+        F.when(F.col("record") != F.col("kept"), F.col("kept")), F.col("digest"))
 
     archived = warc.read_pages(spark, f"{work}/archives").select(
         "record_id", "record_type", "refers_to", F.length("payload").cast("long").alias("own_bytes"),
