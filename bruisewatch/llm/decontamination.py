@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bruisewatch.llm.frames import free_name, let, lower_ascii
+from bruisewatch.session import run_dir
 
 #: Words are runs of ASCII letters and digits and of all characters beyond ASCII.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -19,7 +20,7 @@ _GAP = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 #: A word of the text as written, with what follows it, and for the first also what stands before it.
 _WORD_AND_GAP = rf"((?:^[{_GAP}]+)?[^{_GAP}]+[{_GAP}]*)"
 
-#: Windows in one set: some MB in the plan. A larger benchmark is looked up part by part.
+#: Windows in one set, about: some MB in the plan. A larger benchmark is fetched and looked up part by part.
 SET_WINDOWS = 50_000
 
 
@@ -40,6 +41,16 @@ def benchmark_windows(benchmark: DataFrame, window: int = 13, item: str = "item_
             .select("item", F.size("run").alias("length"), F.array_join("run", " ").alias("words")).distinct())
 
 
+def window_parts(windows: DataFrame) -> tuple[DataFrame, int]:
+    """The distinct windows with the number of their ``part``, from 0, and how many parts of about ``SET_WINDOWS`` there are."""
+    spark, path = windows.sparkSession, run_dir(windows.sparkSession, "benchmark_windows")
+    distinct = windows.select("length", "words").distinct().checkpoint()
+    parts = -(-distinct.count() // SET_WINDOWS)
+    (distinct.withColumn("part", F.pmod(F.xxhash64("words"), F.lit(max(parts, 1))).cast("int"))
+     .repartition("part").write.partitionBy("part").parquet(path))
+    return spark.read.schema("length int, words string, part int").parquet(path), parts
+
+
 def _found(words: Column, windows: list[tuple[int, str]]) -> Column:
     """Where these windows stand in the words: an array of ``at``, from 1, ``length`` and ``words``."""
     anchors = sorted({max(text.split(" "), key=lambda w: (len(w), w)) for _, text in windows})
@@ -67,9 +78,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     return beside it; all by default. A null text has no words.
     """
     keep = documents.columns if keep is None else keep
-    distinct = benchmark_windows(benchmark, window, item).select("length", "words").distinct()
-    known = [tuple(row) for row in distinct.orderBy("words").toLocalIterator()]
-    parts = [known[k : k + SET_WINDOWS] for k in range(0, len(known), SET_WINDOWS)]
+    windows, parts = window_parts(benchmark_windows(benchmark, window, item))
 
     def report(words: Column, spans: Column) -> Column:
         hit = F.array_distinct(F.flatten(F.transform(spans, lambda s: F.sequence(s["at"], s["at"] + s["length"] - 1))))
@@ -77,15 +86,21 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
                         F.array_distinct(F.transform(spans, lambda s: s["words"])).alias("windows"))
 
     none = F.array().cast("array<struct<at:int,length:int,words:string>>")
-    judged = documents
     earlier = free_name(documents, "earlier_spans")
-    for part in parts[:-1]:  # each set in a plan of its own
+
+    def spans_in(words: Column, part: int) -> Column:
+        known = [tuple(row) for row in windows.where(F.col("part") == part).select("length", "words").collect()]
+        return F.coalesce(_found(words, known), none) if known else none
+
+    def with_spans(judged: DataFrame, part: int) -> DataFrame:
         before = F.col(earlier) if earlier in judged.columns else none
-        judged = judged.withColumn(earlier, F.concat(before, let(
-            words_of(F.col(text)), lambda w, part=part: F.coalesce(_found(w, part), none)))).checkpoint()
+        return judged.withColumn(earlier, F.concat(before, let(words_of(F.col(text)), lambda w: spans_in(w, part))))
+
+    judged = documents
+    for part in range(parts - 1):  # each set in a plan of its own
+        judged = with_spans(judged, part).checkpoint()
     before = F.col(earlier) if earlier in judged.columns else none
-    last = let(words_of(F.col(text)), lambda w: let(
-        F.concat(before, F.coalesce(_found(w, parts[-1]), none)) if parts else none, lambda spans: report(w, spans)))
+    last = let(words_of(F.col(text)), lambda w: let(F.concat(before, spans_in(w, parts - 1)), lambda spans: report(w, spans)))
     hit = F.size("found.hit_words")
     return judged.select(*keep, last.alias("found")).select(*keep, F.struct(
         "found.*", ((hit > 0) & (100 * hit >= percent * F.col("found.n_words"))).alias("contaminated")).alias(output))
