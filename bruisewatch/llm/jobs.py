@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bruisewatch.llm import (
+    alignment,
     decontamination,
     fuzzy_lines,
     language_mixture,
@@ -128,9 +129,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out().alias("held_out"), score.alias("score"), (score >= 0.7).cast("int").alias("predicted"))
 
 
-def vocabulary(folder: str | None = None) -> bytes:
-    """The content of the byte-level vocabulary's rank file, in the folder that TOKENIZER_DIR names by default."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+def vocabulary(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> bytes:
+    """The content of a vocabulary's file, in the folder that TOKENIZER_DIR names by default."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
@@ -141,6 +142,21 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.crc32("packed.ids").alias("ids_crc32"), "packed.sequence_id", "packed.offset")
 
 
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies match in each document, and how usual these matches are in the corpus."""
+    documents = read(spark, data_dir, "documents").select("doc_id", "text")
+    found = alignment.align_tokens(documents, vocabulary(), vocabulary(name="piece_bpe_32k.model"))
+    groups = F.col("aligned.groups")
+    digest = F.when(F.length(groups) > 0, F.sha2(groups, 256)).otherwise("")
+    found = found.select("doc_id", F.col("aligned").dropFields("groups").alias("aligned"), digest.alias("groups_sha256"))
+    path = f"{run_dir(spark, 'aligned_tokens')}/aligned"
+    found.write.parquet(path)
+    sizes = ["n_a", "n_b", "n_groups", "n_links"]
+    written = spark.read.schema(found.schema).parquet(path).select("*", *[F.col("aligned")[c].alias(c) for c in sizes])
+    rated = alignment.rate_links(written, ["doc_id", *sizes, "groups_sha256"])
+    return rated.select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256")
+
+
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     return neighbours.nearest_neighbours(read(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
