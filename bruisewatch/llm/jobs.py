@@ -18,6 +18,7 @@ from bruisewatch.llm import (
     packing,
     toxicity,
     url_rules,
+    vector_graph,
     warc,
 )
 from bruisewatch.session import run_dir
@@ -162,6 +163,13 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.nearest_neighbours(read(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of nearly equal vectors of one label that each vector belongs to; the smallest id of a group is kept."""
+    found = vector_graph.similar_vectors(read(spark, data_dir, "embeddings"))
+    return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
+                        F.coalesce(F.col("id") == F.col("component"), F.lit(False)).alias("kept"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of nearly equal documents that each document belongs to."""
     return near_documents.near_duplicates(read(spark, data_dir, "documents"))
