@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 # Width of the force bins (N) used as the equi-join key of the lookup.
 FORCE_BIN_N = 0.5
+# Curve used for the deformation of the fruit variety under test.
+DEFAULT_CURVE = "variety_a"
 
 
 def densify_curve(knots: DataFrame, step: float = 0.01, drop_origin: bool = True) -> DataFrame:
@@ -64,9 +66,10 @@ def lookup_segments(points: DataFrame) -> tuple[DataFrame, DataFrame]:
                          F.lead("deformation_mm").over(w).alias("d_hi"))
            .join(peak.select("curve_id", "_k"), "curve_id")
            .where((F.col("i") < F.col("_k")) & F.col("f_hi").isNotNull()))
+    dips = seg.groupBy("curve_id").agg(F.max(F.col("f_hi") < F.col("f_lo")).alias("dips"))
     seg = seg.withColumn("_bin", F.explode(F.sequence(F.floor(F.col("f_lo") / FORCE_BIN_N).cast("long"),
                                                       F.floor(F.col("f_hi") / FORCE_BIN_N).cast("long"))))
-    clamps = peak.select("curve_id", F.col("_first.force_n").alias("f_first"),
+    clamps = peak.join(dips, "curve_id", "left").select("curve_id", "dips", F.col("_first.force_n").alias("f_first"),
                          F.col("_first.deformation_mm").alias("d_first"),
                          F.col("_last.force_n").alias("f_last"),
                          F.col("_last.deformation_mm").alias("d_last"))
@@ -78,7 +81,7 @@ def deformation_lookup(df: DataFrame, points: DataFrame, curve_id: str,
     """Deformation for each row's force by inverse lookup on one curve.
 
     Interpolates force to deformation on the curve's rising part, clamped at
-    both ends. A null force gives a null deformation. The curve's two end
+    both ends. A null force gives a null deformation. A curve that dips is refused. The curve's two end
     points are read to the driver (four numbers); its segments are joined on
     a force bin.
     """
@@ -86,6 +89,8 @@ def deformation_lookup(df: DataFrame, points: DataFrame, curve_id: str,
     ends = clamps.collect()
     if not ends:
         return df.withColumn(out, F.lit(None).cast("double"))
+    if ends[0]["dips"]:
+        raise ValueError(f"curve {curve_id!r} falls before its highest point")
     f_first, d_first = F.lit(ends[0]["f_first"]), F.lit(ends[0]["d_first"])
     f_last, d_last = F.lit(ends[0]["f_last"]), F.lit(ends[0]["d_last"])
     seg = seg.drop("curve_id")

@@ -19,22 +19,30 @@ from bruisewatch.schemas import POINT_FIELDS
 ENVELOPE = ["address", "received_at"]
 
 
+def _reads(payload: Column, legacy: bool) -> Column:
+    """Whether a packet has the layout and each field reads as its type; a number too large for it does not."""
+    ok = payload.rlike(STRICT_LEGACY_PACKET if legacy else STRICT_PACKET)
+    ok = ok & F.split_part(payload, F.lit(","), F.lit(1)).try_cast("long").isNotNull()
+    if legacy:
+        ok = ok & F.split_part(payload, F.lit(","), F.lit(2)).try_cast("int").isNotNull()
+    return F.coalesce(ok, F.lit(False))
+
+
 def with_packet_decode(log: DataFrame, legacy: bool = False, finite: bool = False,
                        prefix: str = "") -> DataFrame:
     """Add the decoded counter and values and an ``accepted`` flag.
 
     ``accepted`` is true when the payload matches the layout and every field
     reads as its type (with ``finite``, values must also be finite). The
-    check is one anchored pattern, so it stays a single cheap predicate when
-    Spark pushes a filter on it down to the scan.
+    check needs only the payload, so it stays cheap when Spark pushes a filter on it
+    down to the scan.
     """
     pattern = LEGACY_PACKET_PATTERN if legacy else PACKET_PATTERN
-    strict = STRICT_LEGACY_PACKET if legacy else STRICT_PACKET
     first = 3 if legacy else 2
     staged = log.withColumn("_fields", packet_fields(F.col("payload"), pattern))
     staged = staged.withColumn("_vals", F.transform(F.slice("_fields", first, 10),
                                                     lambda x: x.try_cast("double")))
-    ok = F.coalesce(F.col("payload").rlike(strict), F.lit(False))
+    ok = _reads(F.col("payload"), legacy)
     if finite:
         ok = ok & F.coalesce(F.forall("_vals", lambda x: ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))),
                              F.lit(False))
@@ -62,7 +70,7 @@ def with_reject_reason(log: DataFrame) -> DataFrame:
     'pattern' or 'value'), or null when one layout accepts it."""
     payload = F.col("payload")
     matched = payload.rlike(PACKET_PATTERN) | payload.rlike(LEGACY_PACKET_PATTERN)
-    accepted = payload.rlike(STRICT_PACKET) | payload.rlike(STRICT_LEGACY_PACKET)
+    accepted = _reads(payload, legacy=False) | _reads(payload, legacy=True)
     reason = (F.when(payload.isNull(), F.lit("null"))
               .when(~matched, F.lit("pattern"))
               .when(accepted, F.lit(None))

@@ -20,7 +20,7 @@ from bruisewatch.operators.ordered import running_sums, with_last_valid, with_ne
 DEFAULT_LINE = "test"
 # Chunk of a device's packet stream: one hour of its clock.
 PACKET_CHUNK_US = 3_600_000_000
-# Arrival numbers in one chunk of a message stream.
+# Messages in one chunk of a message stream, on average.
 SEQ_CHUNK = 50_000
 
 
@@ -42,18 +42,26 @@ def device_names(registry: DataFrame, prefix: str = "Tag-") -> DataFrame:
     return registry.select("address", F.concat(F.lit(prefix), F.right(digits, F.lit(4))).alias("name"))
 
 
-def line_as_of(messages: DataFrame, initial: Column | None = None, keep_all: bool = False) -> DataFrame:
+def arrival_width(messages: DataFrame) -> int:
+    """How many arrival numbers a chunk of messages spans; they may be times or have gaps. Reads one column."""
+    low, high, count = messages.agg(F.min("arrival_seq"), F.max("arrival_seq"), F.count("arrival_seq")).first()
+    return max(1, (high - low) * SEQ_CHUNK // count) if count else 1
+
+
+def line_as_of(messages: DataFrame, initial: Column | None = None, keep_all: bool = False,
+               width: int | None = None) -> DataFrame:
     """Tag each motion message with the line last assigned to its device before it.
 
     Assignments are 'prod_line' messages; the label is the payload before its
     first comma. ``initial`` gives the line before any assignment (default
     'test'). Returns the non-assignment messages with ``address`` and ``line``
-    (all messages with ``keep_all``).
+    (all messages with ``keep_all``). ``width`` is the chunks' :func:`arrival_width`.
     """
+    width = width or arrival_width(messages)
     m = messages.withColumns({"address": topic_address(F.col("topic")),
                               "_label": F.when(F.col("topic").contains(LINE_KIND),
                                                line_label(F.col("payload")))})
-    m = m.withColumn("_chunk", F.floor(F.col("arrival_seq") / SEQ_CHUNK))
+    m = m.withColumn("_chunk", F.floor(F.col("arrival_seq") / width))
     m = with_last_valid(m, ["address"], ["arrival_seq"], "_chunk", ["_label"], "forward", "_lv")
     # The carried value at an assignment is the assignment itself; readings
     # only ever follow, so "at or before" equals "strictly before" for them.
@@ -102,7 +110,7 @@ def with_sessions(rows: DataFrame, key: str = "address", time_col: str = "receiv
     d = rows.withColumn("_chunk", time_chunk(time_col, chunk_us))
     d = with_neighbour(d, [key], order, "_chunk", [], "previous", "_prev")
     start = (F.col("_prev").isNull() | (F.col("packet_id") <= F.col("_prev")["packet_id"])).cast("long")
-    d = running_sums(d.withColumn("_start", start), [key], order, "_chunk", {"_session": F.col("_start")})
+    d = running_sums(d.withColumn("_start", start), [key], [*order, "_start"], "_chunk", {"_session": F.col("_start")})
     return d.withColumn("session", (F.col("_session") - 1).cast("int")).drop("_prev", "_start", "_session",
                                                                             "_chunk")
 

@@ -14,8 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bruisewatch.functions.timecols import bucket_index, from_micros
-from bruisewatch.operators.ordered import with_surroundings
+from bruisewatch.functions.timecols import bucket_index, from_micros, seconds_between
+from bruisewatch.operators.ordered import running_sums, with_neighbour, with_surroundings
+from bruisewatch.operators.recording_order import CHUNK_US
 
 STEP_US = 10_000
 # Buckets per chunk when splitting a long grid across tasks (ten minutes at 10 ms).
@@ -121,10 +122,30 @@ def resample_mean(df: DataFrame, keys: Sequence[str], cols: dict[str, Column],
                                             *[F.avg(e).alias(n) for n, e in cols.items()])
 
 
+def cut_at_gaps(df: DataFrame, keys: Sequence[str], max_gap_s: float, time_col: str = "_time",
+                chunk_us: int = CHUNK_US) -> DataFrame:
+    """Number the ``stretch`` of each row: longest runs of a series with no gap above ``max_gap_s``, from 0.
+
+    With the stretch among its keys a grid is built and filled for each stretch apart, so a gap of
+    days adds no buckets.
+    """
+    rows = with_neighbour(df.withColumn("_chunk", bucket_index(time_col, chunk_us)), keys, [time_col], "_chunk", [], "previous", "_prev")
+    goes_on = F.coalesce(seconds_between(F.col("_prev")[time_col], F.col(time_col)) <= F.lit(max_gap_s), F.lit(False))
+    # Of rows at one time the one that begins a stretch comes first, so all of them belong to it.
+    rows = rows.withColumn("_goes_on", goes_on.cast("int")).drop("_prev")
+    rows = running_sums(rows, keys, [time_col, "_goes_on"], "_chunk", {"_stretch": 1 - F.col("_goes_on")})
+    return rows.withColumn("stretch", F.col("_stretch") - 1).drop("_stretch", "_goes_on", "_chunk")
+
+
 def time_grid(df: DataFrame, keys: Sequence[str], step_us: int = STEP_US,
-              chunk_buckets: int = GRID_CHUNK_BUCKETS, cut_lineage: bool = True) -> DataFrame:
-    """Every bucket from each series' first to last reading, with its row count."""
+              chunk_buckets: int = GRID_CHUNK_BUCKETS, cut_lineage: bool = True, max_gap_s: float | None = None) -> DataFrame:
+    """Every bucket from each series' first to last reading, with its row count.
+
+    With ``max_gap_s`` longer gaps get no buckets, and the ``stretch`` of each bucket is added.
+    """
     keys = list(keys)
+    if max_gap_s is not None:
+        df, keys = cut_at_gaps(df, keys, max_gap_s), [*keys, "stretch"]
     occ = resample_mean(df, keys, {}, step_us)
     occ = occ.withColumn("_gchunk", F.floor(F.col("b") / chunk_buckets).cast("long"))
     if cut_lineage:

@@ -18,6 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 _UNB = Window.unboundedPreceding
 _CUR = Window.currentRow
@@ -27,12 +28,24 @@ def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(n) for n in names]
 
 
-def _join_back(local: DataFrame, small: DataFrame, part: Sequence[str]) -> DataFrame:
+def _with_part(df: DataFrame, part: Sequence[str]) -> DataFrame:
+    """Add ``_part``, a series' chunk as one value.
+
+    It is never null, even where a key is, so the window over it and the join back
+    on it both use one shuffle of the rows.
+    """
+    return df.withColumn("_part", F.struct(*_cols(part)))
+
+
+def _join_back(local: DataFrame, small: DataFrame) -> DataFrame:
     """Join a per-chunk table back onto the rows; null keys match each other."""
-    renamed = small.select(*[F.col(c).alias(f"_j_{c}") for c in part],
-                           *[c for c in small.columns if c not in part])
-    cond = [local[c].eqNullSafe(renamed[f"_j_{c}"]) for c in part]
-    return local.join(renamed, cond, "inner").drop(*[f"_j_{c}" for c in part])
+    return local.join(small, "_part").drop("_part")
+
+
+def _chunks(keys: Sequence[str], chunk: str, falling: bool = False) -> WindowSpec:
+    """The chunks of a series in their order, over a table with a row for each ``_part``."""
+    at = F.col("_part")[chunk]
+    return Window.partitionBy(*[F.col("_part")[k] for k in keys]).orderBy(at.desc() if falling else at)
 
 
 def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: str,
@@ -43,13 +56,13 @@ def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk
     of that expression over the series' rows up to and including this row.
     Use ``F.lit(1)`` to number rows.
     """
-    part = [*keys, chunk]
-    w = Window.partitionBy(*part).orderBy(*order).rowsBetween(_UNB, _CUR)
+    df = _with_part(df, [*keys, chunk])
+    w = Window.partitionBy("_part").orderBy(*order).rowsBetween(_UNB, _CUR)
     local = df.withColumns({f"_rs_{n}": F.sum(e).over(w) for n, e in sums.items()})
-    totals = df.groupBy(*part).agg(*[F.sum(e).alias(f"_t_{n}") for n, e in sums.items()])
-    cw = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(_UNB, -1)
-    offsets = totals.select(*part, *[F.sum(f"_t_{n}").over(cw).alias(f"_o_{n}") for n in sums])
-    out = _join_back(local, offsets, part)
+    totals = df.groupBy("_part").agg(*[F.sum(e).alias(f"_t_{n}") for n, e in sums.items()])
+    cw = _chunks(keys, chunk).rowsBetween(_UNB, -1)
+    offsets = totals.select("_part", *[F.sum(f"_t_{n}").over(cw).alias(f"_o_{n}") for n in sums])
+    out = _join_back(local, offsets)
     out = out.withColumns({n: F.col(f"_rs_{n}") + F.coalesce(F.col(f"_o_{n}"), F.lit(0))
                            for n in sums})
     return out.drop(*[f"_rs_{n}" for n in sums], *[f"_o_{n}" for n in sums])
@@ -70,9 +83,9 @@ def with_neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str], chu
     The struct is null on the first (last) row of a series. Order columns must
     sort ascending.
     """
-    part = [*keys, chunk]
+    df = _with_part(df, [*keys, chunk])
     packed = F.struct(*_cols(order), *_cols(cols))
-    w = Window.partitionBy(*part).orderBy(*order)
+    w = Window.partitionBy("_part").orderBy(*order)
     if direction == "previous":
         local = df.withColumn(name, F.lag(packed).over(w))
         edge = F.max(packed)
@@ -83,10 +96,9 @@ def with_neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str], chu
         shift = F.lead
     else:
         raise ValueError("direction is 'previous' or 'next'")
-    edges = df.groupBy(*part).agg(edge.alias("_edge"))
-    cw = Window.partitionBy(*keys).orderBy(chunk)
-    carried = edges.select(*part, shift("_edge").over(cw).alias("_carry"))
-    out = _join_back(local, carried, part)
+    edges = df.groupBy("_part").agg(edge.alias("_edge"))
+    carried = edges.select("_part", shift("_edge").over(_chunks(keys, chunk)).alias("_carry"))
+    out = _join_back(local, carried)
     return out.withColumn(name, F.coalesce(F.col(name), F.col("_carry"))).drop("_carry")
 
 
@@ -100,25 +112,25 @@ def with_last_valid(df: DataFrame, keys: Sequence[str], order: Sequence[str], ch
     null (``forward``), or the first at or after it (``backward``). Null when
     there is none. Order columns must sort ascending.
     """
-    part = [*keys, chunk]
+    df = _with_part(df, [*keys, chunk])
     packs = {c: F.when(F.col(c).isNotNull(), F.struct(*_cols(order), F.col(c).alias("v")))
              for c in cols}
     if direction == "forward":
-        w = Window.partitionBy(*part).orderBy(*order).rowsBetween(_UNB, _CUR)
+        w = Window.partitionBy("_part").orderBy(*order).rowsBetween(_UNB, _CUR)
         edge_fn = F.max
-        cw = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(_UNB, -1)
+        cw = _chunks(keys, chunk).rowsBetween(_UNB, -1)
     elif direction == "backward":
-        w = Window.partitionBy(*part).orderBy(*[F.col(o).desc() for o in order]).rowsBetween(_UNB, _CUR)
+        w = Window.partitionBy("_part").orderBy(*[F.col(o).desc() for o in order]).rowsBetween(_UNB, _CUR)
         edge_fn = F.min
-        cw = Window.partitionBy(*keys).orderBy(F.col(chunk).desc()).rowsBetween(_UNB, -1)
+        cw = _chunks(keys, chunk, falling=True).rowsBetween(_UNB, -1)
     else:
         raise ValueError("direction is 'forward' or 'backward'")
     local = df.withColumns({f"{prefix}{c}": F.last(p, ignorenulls=True).over(w)
                             for c, p in packs.items()})
-    edges = df.groupBy(*part).agg(*[edge_fn(p).alias(f"_e_{c}") for c, p in packs.items()])
-    carried = edges.select(*part, *[F.last(f"_e_{c}", ignorenulls=True).over(cw).alias(f"_k_{c}")
-                                    for c in cols])
-    out = _join_back(local, carried, part)
+    edges = df.groupBy("_part").agg(*[edge_fn(p).alias(f"_e_{c}") for c, p in packs.items()])
+    carried = edges.select("_part", *[F.last(f"_e_{c}", ignorenulls=True).over(cw).alias(f"_k_{c}")
+                                      for c in cols])
+    out = _join_back(local, carried)
     out = out.withColumns({f"{prefix}{c}": F.coalesce(F.col(f"{prefix}{c}"), F.col(f"_k_{c}"))
                            for c in cols})
     return out.drop(*[f"_k_{c}" for c in cols])
@@ -133,31 +145,30 @@ def with_surroundings(df: DataFrame, keys: Sequence[str], order_col: str, chunk:
     row strictly before (after) this one where ``c`` is not null, or null.
     Also adds ``next_name``: the ``order_col`` value of the next row, or null.
     """
-    part = [*keys, chunk]
+    df = _with_part(df, [*keys, chunk])
     o = F.col(order_col)
     packs = {c: F.when(F.col(c).isNotNull(), F.struct(o.alias("b"), F.col(c).alias("v")))
              for c in cols}
-    asc = Window.partitionBy(*part).orderBy(o)
+    asc = Window.partitionBy("_part").orderBy(o)
     before = asc.rowsBetween(_UNB, -1)
-    after = Window.partitionBy(*part).orderBy(o.desc()).rowsBetween(_UNB, -1)
+    after = Window.partitionBy("_part").orderBy(o.desc()).rowsBetween(_UNB, -1)
     local = df.withColumns({
         **{f"_before_{c}": F.last(p, ignorenulls=True).over(before) for c, p in packs.items()},
         **{f"_after_{c}": F.last(p, ignorenulls=True).over(after) for c, p in packs.items()},
         next_name: F.lead(o).over(asc),
     })
-    edges = df.groupBy(*part).agg(
+    edges = df.groupBy("_part").agg(
         F.min(o).alias("_first"),
         *[F.max(p).alias(f"_emax_{c}") for c, p in packs.items()],
         *[F.min(p).alias(f"_emin_{c}") for c, p in packs.items()])
-    up = Window.partitionBy(*keys).orderBy(chunk)
-    down = Window.partitionBy(*keys).orderBy(F.col(chunk).desc())
+    up, down = _chunks(keys, chunk), _chunks(keys, chunk, falling=True)
     carried = edges.select(
-        *part, F.lead("_first").over(up).alias("_knext"),
+        "_part", F.lead("_first").over(up).alias("_knext"),
         *[F.last(f"_emax_{c}", ignorenulls=True).over(up.rowsBetween(_UNB, -1)).alias(f"_kb_{c}")
           for c in cols],
         *[F.last(f"_emin_{c}", ignorenulls=True).over(down.rowsBetween(_UNB, -1)).alias(f"_ka_{c}")
           for c in cols])
-    out = _join_back(local, carried, part)
+    out = _join_back(local, carried)
     out = out.withColumns({
         next_name: F.coalesce(F.col(next_name), F.col("_knext")),
         **{f"_before_{c}": F.coalesce(F.col(f"_before_{c}"), F.col(f"_kb_{c}")) for c in cols},

@@ -3,15 +3,19 @@
 Points are wide rows (measurement, two tags, time, counter and ten fields).
 The store is Parquet partitioned by measurement and date, sorted by device
 and time within files, so a time-range query prunes partitions and row
-groups. The long form, one record per field, is an ``unpivot`` view.
+groups. A merge writes the partitions that it changes as a new version beside the
+old ones and leaves all other files alone. The long form, one record per field, is an
+``unpivot`` view.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -113,9 +117,14 @@ def upsert(store: DataFrame, new_points: DataFrame, order: str = "arrival_seq")
     old = store.select(*POINT_IDENTITY, *cols, F.lit(0).alias("_src"), F.lit(None).cast("long").alias("_seq"))
     new = new_points.select(*POINT_IDENTITY, *cols, F.lit(1).alias("_src"), F.col(order).alias("_seq"))
     rank = F.struct("_src", "_seq", *cols)
-    merged = old.unionByName(new).groupBy(*POINT_IDENTITY).agg(
-        F.max_by(F.struct(*cols), rank).alias("_p"))
-    return merged.select(*POINT_IDENTITY, *[F.col("_p")[c].alias(c) for c in cols])
+    return _winners(old.unionByName(new), rank)
+
+
+def _winners(points: DataFrame, rank: Column) -> DataFrame:
+    """The point of each identity that ranks highest."""
+    cols = ["packet_id", *POINT_FIELDS]
+    best = points.groupBy(*POINT_IDENTITY).agg(F.max_by(F.struct(*cols), rank).alias("_p"))
+    return best.select(*POINT_IDENTITY, *[F.col("_p")[c].alias(c) for c in cols])
 
 
 def write_points(points: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -133,3 +142,66 @@ def read_points(spark: SparkSession, path: str) -> DataFrame:
     """Scan a point store; ``measurement`` and ``date`` come from the folders."""
     schema = StructType([*POINTS.fields, StructField("date", DateType(), True)])
     return spark.read.schema(schema).parquet(path)
+
+
+# ---- a store that points are merged into ----------------------------------------
+
+STORE = StructType([*[f for f in POINTS.fields if f.name != "measurement"], POINTS["measurement"], StructField("date", DateType())])
+_PARTITION = re.compile(r"^(.*/version=(\d+)/measurement=([^/]*)/date=([^/]*))/[^/]*$")
+
+
+def create_store(points: DataFrame, path: str) -> None:
+    """Write a new store with one point for each identity, as :func:`merge_points` expects it."""
+    cols = ["packet_id", *POINT_FIELDS]
+    write_points(_winners(points, F.struct(*cols)), f"{path}/version=0")
+
+
+def _newest(spark: SparkSession, path: str) -> dict[tuple[str, str], tuple[int, str]]:
+    """The newest version and folder of each partition (measurement, date), from the list of files alone."""
+    found: dict[tuple[str, str], tuple[int, str]] = {}
+    for file in spark.read.schema(POINTS).parquet(path).inputFiles():
+        place = _PARTITION.match(unquote(file))
+        if place:
+            folder, version, measurement, date = place.groups()
+            key = unquote(measurement), date
+            found[key] = max(found.get(key, (-1, "")), (int(version), folder))
+    return found
+
+
+def _read_folders(spark: SparkSession, path: str, folders: list[str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], STORE)
+    return spark.read.schema(STORE).option("basePath", path).parquet(*sorted(folders))
+
+
+def read_store(spark: SparkSession, path: str) -> DataFrame:
+    """Scan the newest version of every partition; filters on ``measurement`` and ``date`` skip folders."""
+    return _read_folders(spark, path, [folder for _, folder in _newest(spark, path).values()])
+
+
+def merge_points(spark: SparkSession, path: str, new_points: DataFrame, order: str = "arrival_seq") -> int:
+    """Merge new points into a store, the newest write winning, and return how many partitions changed.
+
+    Only partitions in which a point is added or altered are written again, as a new version;
+    merging the same points once more writes nothing. Old versions stay until their owner removes
+    them. One merge runs at a time. ``new_points`` is read several times and should be a scan.
+    """
+    cols = [*POINT_IDENTITY, "packet_id", *POINT_FIELDS]
+    place = ["measurement", "date"]
+    newest = _newest(spark, path)
+    latest = _winners(new_points, F.struct(F.col(order), "packet_id", *POINT_FIELDS))
+
+    def places(points: DataFrame) -> list[tuple[str, str]]:
+        rows = points.select("measurement", F.to_date("_time").cast("string").alias("date")).distinct().collect()
+        return [tuple(row) for row in rows]
+
+    def stored(where: list[tuple[str, str]]) -> DataFrame:
+        return _read_folders(spark, path, [newest[k][1] for k in where if k in newest])
+
+    changed = places(latest.exceptAll(stored(places(latest)).select(*cols)))
+    if changed:
+        here = spark.createDataFrame(changed, "measurement string, date string").withColumn("date", F.col("date").cast("date"))
+        arriving = new_points.withColumn("date", F.to_date("_time")).join(here, place, "left_semi")
+        version = 1 + max((v for v, _ in newest.values()), default=-1)
+        write_points(upsert(stored(changed), arriving, order), f"{path}/version={version}")
+    return len(changed)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bruisewatch.functions.motion import ACCEL_LSB, GYRO_LSB
-from bruisewatch.functions.timecols import seconds_between
+from bruisewatch.functions.timecols import bucket_index, epoch_micros, seconds_between
+from bruisewatch.operators.grid import STEP_US
 from bruisewatch.operators.ordered import running_sums, with_neighbour
 from bruisewatch.operators.recording_order import CHUNK_US, RECORDING_ORDER, add_time_chunk
 from bruisewatch.schemas import ACCEL, CHANNELS, GYRO
@@ -66,7 +67,9 @@ def replay_timeline(processed: DataFrame, keys: Sequence[str] = ("recording_id",
     delay = F.when(F.col("time_diff").isNull() | (F.col("time_diff") == 0), F.lit(fallback)) \
         .otherwise(F.col("time_diff"))
     rows = add_time_chunk(processed.withColumn("delay_s", delay), chunk_us=chunk_us)
-    rows = running_sums(rows, keys, RECORDING_ORDER, "_chunk",
+    # Of repeated rows the first has the time since the row before them, the others have none.
+    rows = rows.withColumn("_since", -F.coalesce("time_diff", F.lit(0.0)))
+    rows = running_sums(rows, keys, [*RECORDING_ORDER, "_since"], "_chunk",
                         {"_rows": F.lit(1), "_off": F.col("delay_s").cast("decimal(38,6)")})
     counts = processed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     rows = rows.join(counts, keys)
@@ -87,3 +90,28 @@ def recording_gaps(df: DataFrame, keys: Sequence[str] = ("recording_id",),
                         F.col("_time").alias("gap_end"))
     gaps = gaps.withColumn("seconds", seconds_between("gap_start", "gap_end"))
     return gaps.where(F.col("seconds") > F.lit(max_gap_s))
+
+
+def recording_quality(df: DataFrame, keys: Sequence[str] = ("recording_id",), max_gap_s: float = 1.0,
+                      step_us: int = STEP_US, chunk_us: int = CHUNK_US) -> DataFrame:
+    """Whether a series is fit for analysis: repeats, missing values, restarts, lost packets, dropouts, measured share.
+
+    A packet is a distinct time and counter. Steps from one packet to the next give everything
+    but the first three counts, the measured share of the grid too: a bucket is
+    occupied for each step into another bucket, and none is built. Exact repeats change only
+    ``readings`` and ``repeats``.
+    """
+    keys = list(keys)
+    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    null = F.greatest(*[F.col(c).isNull() for c in CHANNELS])
+    counts = rows.groupBy(*keys).agg(F.sum("_n").alias("readings"), F.sum(F.col("_n") - 1).alias("repeats"),
+                                     F.count_if(null).alias("incomplete"))
+    packets = add_time_chunk(df.select(*keys, "_time", "packet_id").distinct(), chunk_us=chunk_us)
+    packets = with_neighbour(packets, keys, ["_time", "packet_id"], "_chunk", [], "previous", "_prev")
+    step, gap_us = F.col("packet_id") - F.col("_prev.packet_id"), epoch_micros("_time") - epoch_micros(F.col("_prev._time"))
+    bucket, before = bucket_index("_time", step_us), bucket_index(F.col("_prev._time"), step_us)
+    steps = packets.groupBy(*keys).agg(
+        F.count_if(step <= 0).alias("restarts"), F.coalesce(F.sum(F.when(step > 0, step - 1)), F.lit(0)).alias("missing_packets"),
+        (F.coalesce(F.sum(F.when(gap_us > F.lit(max_gap_s * 1e6), gap_us)), F.lit(0)) / F.lit(1e6)).alias("dropout_s"),
+        ((1 + F.count_if(bucket != before)) / (F.max(bucket) - F.min(bucket) + 1)).alias("measured_share"))
+    return counts.join(steps, keys)

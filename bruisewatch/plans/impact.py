@@ -18,9 +18,10 @@ from bruisewatch.functions.motion import (
 from bruisewatch.functions.timecols import from_micros
 from bruisewatch.operators import recordings as R
 from bruisewatch.operators import curve as C
+from bruisewatch.operators.curve import DEFAULT_CURVE
 from bruisewatch.operators.grid import STEP_US, bucket_start, fill_grid, resample_mean as bucket_means
 from bruisewatch.operators.grid import time_grid as grid_of_buckets
-from bruisewatch.operators.impact import zone_grid, zone_impact_counts, zoned_rows
+from bruisewatch.operators.impact import collisions, zone_grid, zone_impact_counts, zoned_rows
 from bruisewatch.operators.surface import contact_patch as patch_of, hardest_samples, sphere_mesh
 from bruisewatch.operators.zones import (
     change_points as peaks_of, change_scores as scores_of,
@@ -33,8 +34,6 @@ from bruisewatch.sources.tables import read_table
 
 KEYS = ["recording_id"]
 ROW_ID = ["recording_id", "_time", "packet_id"]
-# Curve used for the deformation of the fruit variety under test.
-DEFAULT_CURVE = "variety_a"
 
 
 def _recordings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,6 +147,11 @@ def recording_gaps(spark: SparkSession, data_dir: str, max_gap_s: float = 1.0) -
         .select("recording_id", "gap_start", "gap_end", "seconds")
 
 
+def recording_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeats, missing values, lost packets, dropouts and the measured share of each recording."""
+    return R.recording_quality(_recordings(spark, data_dir))
+
+
 def recordings_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one header CSV folder per recording and scan it back."""
     out = f"{run_dir(spark, 'recordings_csv')}/recordings"
@@ -274,6 +278,12 @@ def zone_impact_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_impact_counts(grid).select("recording_id", "zone", "impact", "buckets")
 
 
+def impact_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The separate collisions in each recording: when, in which zone, how hard and on which side."""
+    hits = collisions(zoned_rows(_recordings(spark, data_dir)))
+    return C.deformation_lookup(hits, _curve_points(spark, data_dir), DEFAULT_CURVE)
+
+
 def zone_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per recording and zone: seconds spent, peak magnitude and peak deformation.
 
@@ -288,6 +298,17 @@ def zone_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum((F.col("impact") > 0).cast("long")).alias("impact_buckets"))
 
 
+def surface_hit_map(spark: SparkSession, data_dir: str, resolution: int = 60) -> DataFrame:
+    """Where the fruit was hit: collisions for each triangle of its surface, and the hardest of them."""
+    keys = ["recording_id", "event"]
+    hits = collisions(zoned_rows(_recordings(spark, data_dir))).checkpoint()
+    size = F.floor(F.lit(1000.0) * F.least("peak_magnitude", F.lit(M.CRITICAL_G)) / F.lit(M.CRITICAL_G)).cast("int")
+    samples = hits.select(*keys, *[F.col(f"dir_{a}").alias(f"d{a}") for a in "xyz"], size.alias("size"))
+    covered = patch_of(samples, sphere_mesh(spark, resolution), keys, resolution).join(hits.select(*keys, "peak_magnitude"), keys)
+    return covered.groupBy("recording_id", "triangle_id").agg(
+        F.count(F.lit(1)).alias("hits"), F.max("peak_magnitude").alias("peak_magnitude"))
+
+
 def contact_patch(spark: SparkSession, data_dir: str, resolution: int = 60) -> DataFrame:
     """Sphere triangles covering the hardest hit of each recording."""
     samples = hardest_samples(_recordings(spark, data_dir))
@@ -407,3 +428,23 @@ SELECT p.curve_id, CAST(p.i AS INTEGER) AS i, p.d AS deformation_mm,
        (s.f_hi - s.f_lo) / (s.d_hi - s.d_lo) * (p.d - s.d_lo) + s.f_lo AS force_n
 FROM p JOIN s ON p.curve_id = s.curve_id AND s.d_hi IS NOT NULL AND p.d >= s.d_lo AND p.d < s.d_hi
 """
+
+RECORDING_QUALITY_SQL = """
+WITH d AS (
+  SELECT *, count(*) AS n FROM recordings GROUP BY ALL),
+c AS (
+  SELECT recording_id, sum(n) AS readings, sum(n - 1) AS repeats,
+         count(*) FILTER (gyro_x IS NULL OR gyro_y IS NULL OR gyro_z IS NULL OR accel_x IS NULL OR accel_y IS NULL OR accel_z IS NULL
+                          OR quat_x IS NULL OR quat_y IS NULL OR quat_z IS NULL OR quat_w IS NULL) AS incomplete
+  FROM d GROUP BY ALL),
+p AS (
+  SELECT *, packet_id - lag(packet_id) OVER w AS step, epoch_us(_time) - epoch_us(lag(_time) OVER w) AS gap,
+         epoch_us(_time) // 10000 AS b
+  FROM (SELECT DISTINCT recording_id, _time, packet_id FROM recordings)
+  WINDOW w AS (PARTITION BY recording_id ORDER BY _time, packet_id))
+SELECT c.*, s.* EXCLUDE (recording_id) FROM c JOIN (
+  SELECT recording_id, count(*) FILTER (step <= 0) AS restarts, coalesce(sum(step - 1) FILTER (step > 0), 0) AS missing_packets,
+         coalesce(sum(gap) FILTER (gap > 1000000), 0) / 1e6 AS dropout_s,
+         count(DISTINCT b) / (max(b) - min(b) + 1) AS measured_share
+  FROM p GROUP BY ALL) s USING (recording_id)
+"""

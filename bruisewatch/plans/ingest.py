@@ -15,6 +15,7 @@ from bruisewatch.functions import motion as M
 from bruisewatch.functions.text import LINE_KIND, MOTION_KIND, PACKET_PATTERN, packet_fields, topic_address
 from bruisewatch.operators import decode as D
 from bruisewatch.operators import devices as V
+from bruisewatch.operators.curve import DEFAULT_CURVE, deformation_lookup
 from bruisewatch.operators.points import write_points
 from bruisewatch.operators.recordings import calibrate
 from bruisewatch.schemas import CHANNELS, POINT_FIELDS, SHORT_TO_LONG
@@ -23,6 +24,9 @@ from bruisewatch.sources.files import write_csv
 from bruisewatch.sources.tables import read_table
 
 MEASUREMENT = "nicla"
+# A hit above this magnitude (g), the limit of the highest impact class, raises an alert.
+HARD_HIT_G = max(M.IMPACT_THRESHOLDS)
+ALERT_COLUMNS = ["arrival_seq", "address", "production_line", "_time", "packet_id", "magnitude", "force_n", "deformation_mm"]
 POINT_COLUMNS = ["measurement", "address", "production_line", "_time", "packet_id", *POINT_FIELDS]
 
 
@@ -149,8 +153,10 @@ def route_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_motion_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded motion messages."""
-    return D.decode_motion_messages(_messages(spark, data_dir))
+    """Decoded motion messages; those that do not decode go to a quarantine with the reason."""
+    messages = _messages(spark, data_dir)
+    D.rejected_messages(messages).write.parquet(f"{run_dir(spark, 'decode_motion_messages')}/quarantine")
+    return D.decode_motion_messages(messages)
 
 
 def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,7 +201,7 @@ def ingest_messages(messages: DataFrame, registry: DataFrame) -> DataFrame:
     reg = registry.select("address", F.col("production_line").alias("_registered_line"))
     known = routed.join(reg, "address", "inner")
     relevant = known.where(F.col("topic").contains(MOTION_KIND) | F.col("topic").contains(LINE_KIND))
-    tagged = V.line_as_of(relevant.drop("address"), initial=F.col("_registered_line"))
+    tagged = V.line_as_of(relevant.drop("address"), initial=F.col("_registered_line"), width=V.arrival_width(messages))
     motion = D.with_motion_decode(tagged.where(~F.col("topic").contains(LINE_KIND)))
     return motion.withColumns({"measurement": F.lit(MEASUREMENT), "production_line": F.col("line")})
 
@@ -233,6 +239,21 @@ def message_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/points").select("arrival_seq", *POINT_COLUMNS)
 
 
+def hard_hits(motion: DataFrame, limit_g: float = HARD_HIT_G) -> DataFrame:
+    """Decoded motion messages with a ``magnitude`` in g above the limit."""
+    return motion.withColumn("magnitude", M.accel_magnitude_g("a_x", "a_y", "a_z")).where(F.col("magnitude") > limit_g)
+
+
+def impact_alerts(ingested: DataFrame, curve_points: DataFrame, curve_id: str = DEFAULT_CURVE,
+                  limit_g: float = HARD_HIT_G) -> DataFrame:
+    """One alert for each hard hit among ingested messages, with its force and deformation.
+
+    ``ingested`` comes from :func:`ingest_messages` and holds no redeliveries.
+    """
+    hits = hard_hits(ingested.where(F.col("reason").isNull()), limit_g).withColumn("force_n", M.impact_force("magnitude"))
+    return deformation_lookup(hits, curve_points, curve_id).select(*ALERT_COLUMNS)
+
+
 def line_impact_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per line and day, ingested readings in each impact class and devices contributing."""
     ingested = ingest_messages(_messages(spark, data_dir), _registry(spark, data_dir))

@@ -7,11 +7,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bruisewatch.functions.motion import ACCEL_LSB, IMPACT_THRESHOLDS, norm3
 from bruisewatch.operators import points as P
+from bruisewatch.operators.grid import STEP_US, cut_at_gaps, fill_grid, resample_mean
 from bruisewatch.operators.impact import zone_grid, zone_impact_counts, zoned_rows
 from bruisewatch.operators.devices import with_sessions
 from bruisewatch.plans.ingest import ingest_messages
-from bruisewatch.schemas import CHANNELS, POINT_FIELDS, POINT_IDENTITY
+from bruisewatch.schemas import ACCEL, CHANNELS, POINT_FIELDS, POINT_IDENTITY
 from bruisewatch.session import run_dir
 from bruisewatch.sources.files import read_csv, write_csv
 from bruisewatch.sources.tables import read_table
@@ -65,14 +67,14 @@ def canonical_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.canonical_names(_points(spark, data_dir))
 
 
-def export_points_wide(spark: SparkSession, data_dir: str, measurement: str = "movement_sensor_data",
-                       now: dt.datetime = EXPORT_NOW, lookback: dt.timedelta = EXPORT_LOOKBACK) -> DataFrame:
-    """Wide extract of one measurement over the last hours, written as CSV.
+def export_points_wide(spark: SparkSession, store: str, measurement: str = "movement_sensor_data",
+                       now: dt.datetime = EXPORT_NOW, lookback: dt.timedelta = EXPORT_LOOKBACK, **tags: str) -> DataFrame:
+    """Wide extract of one measurement over the last hours from a point store, written as CSV.
 
-    The measurement and time filters reach the Parquet scan. Exact repeats
+    Only the folders of that measurement and these days are read. Exact repeats
     collapse; identities whose rows still differ are reported apart.
     """
-    pts = P.time_range(P.filter_series(_points(spark, data_dir), measurement), lookback, now)
+    pts = P.time_range(P.filter_series(P.read_points(spark, store), measurement, **tags), lookback, now, date_col="date")
     unique, conflicts = P.split_conflicts(pts, ["packet_id", *POINT_FIELDS])
     out = run_dir(spark, "export_points_wide")
     conflicts.write.parquet(f"{out}/conflicts")
@@ -89,13 +91,12 @@ def write_point_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def point_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge freshly ingested points into the store, newest write winning."""
-    new = ingest_messages(read_table(spark, data_dir, "sensor_messages"),
-                          read_table(spark, data_dir, "device_registry")).where(F.col("reason").isNull())
-    merged = P.upsert(_points(spark, data_dir), new)
-    path = f"{run_dir(spark, 'point_store')}/points"
-    P.write_points(merged, path)
-    return P.read_points(spark, path).select(*POINT_COLUMNS)
+    """Merge freshly ingested points into a store of the points so far, newest write winning."""
+    store = f"{run_dir(spark, 'point_store')}/points"
+    P.create_store(_points(spark, data_dir), store)
+    new = ingest_messages(read_table(spark, data_dir, "sensor_messages"), read_table(spark, data_dir, "device_registry"))
+    P.merge_points(spark, store, new.where(F.col("reason").isNull()).select("arrival_seq", *POINT_COLUMNS).checkpoint())
+    return P.read_store(spark, store).select(*POINT_COLUMNS)
 
 
 def device_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +116,20 @@ def combine_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("source", "recording_id", "address", "_time", "packet_id", *CHANNELS)
 
 
+def device_exposure_history(spark: SparkSession, data_dir: str, max_gap_s: float = 1.0) -> DataFrame:
+    """Impacts on each device per unbroken stretch of its stored readings, with nothing filled in across longer gaps."""
+    pts = _points(spark, data_dir).where(F.col("address").isNotNull()).distinct()
+    keys = ["address", "stretch"]
+    rows = cut_at_gaps(P.canonical_names(pts), ["address"], max_gap_s).checkpoint()
+    spans = rows.groupBy(*keys).agg(F.min("_time").alias("start_time"), F.max("_time").alias("end_time"), F.count(F.lit(1)).alias("readings"))
+    grid = fill_grid(resample_mean(rows, keys, {a: F.col(a) / F.lit(ACCEL_LSB) for a in ACCEL}), keys, ACCEL)
+    seconds = F.lit(STEP_US / 1e6)
+    exposure = grid.withColumn("m", norm3(*ACCEL)).groupBy(*keys).agg(
+        (F.count(F.lit(1)) * seconds).alias("seconds"), (F.count_if(F.col("m") > IMPACT_THRESHOLDS[0]) * seconds).alias("impact_seconds"),
+        F.max("m").alias("peak_magnitude"))
+    return spans.join(exposure, keys).drop("stretch")
+
+
 def fleet_zone_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone and impact-class histogram of every device session in the point store.
 

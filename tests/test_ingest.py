@@ -1,14 +1,16 @@
-"""Message ingestion in batch and as a stream, and scans of CSV exports, on small invented rows."""
+"""Message ingestion in batch and as a stream, on small invented rows."""
 
 import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
 
+from bruisewatch.operators import decode as D
 from bruisewatch.operators import devices as V
+from bruisewatch.operators.curve import deformation_lookup, densify_curve
+from bruisewatch.operators.points import write_points
 from bruisewatch.plans import ingest
-from bruisewatch.schemas import DEVICE_REGISTRY, PACKET_LOG, SENSOR_MESSAGES
-from bruisewatch.sources import files
+from bruisewatch.schemas import DEVICE_REGISTRY, MATERIAL_CURVES, PACKET_LOG, SENSOR_MESSAGES
 from bruisewatch.streaming import jobs as S
 
 T0 = dt.datetime(2024, 3, 1, 8)
@@ -79,25 +81,70 @@ def test_gateway_readings_and_link_quality(spark, registry, tmp_path):
     assert found == {"A": (4, 1, 2, 2, pytest.approx(1 / 3)), "B": (0, 1, 0, 0, None), "C": (1, 0, 1, 0, 0.0)}
 
 
-def test_curve_files_may_have_blanks_and_a_last_comma(spark, tmp_path):
-    (tmp_path / "pear.csv").write_text("Deformation (mm), Force (N),\n0.0, 0.0\n0.5, 1.25\n1.5, 3.0\n")
-    rows = files.read_curves(spark, str(tmp_path)).orderBy("knot").collect()
-    assert list(map(tuple, rows)) == [("pear", 0, 0.0, 0.0), ("pear", 1, 0.5, 1.25), ("pear", 2, 1.5, 3.0)]
-
-
-def test_meter_exports_are_read_by_heading(spark, tmp_path):
-    (tmp_path / "raw_3.7V_20Hz.csv").write_text(
-        "Index,Reading,Unit,Value,Date,Time,Fractional Seconds\n1,0.0081,A,3.7,03/01/2024,08:00:00,0.0034\n2,OVLD,A,3.7,03/01/2024,08:00:00,0.0069\n")
-    rows = files.read_power_exports(spark, str(tmp_path)).orderBy("fractional_seconds").collect()
-    assert list(map(tuple, rows)) == [("raw_3.7V_20Hz", 0.0081, 3.7, "03/01/2024", "08:00:00", 0.0034),
-                                      ("raw_3.7V_20Hz", None, 3.7, "03/01/2024", "08:00:00", 0.0069)]
-
-
 def test_a_wide_extract_has_each_point_of_the_window_once(spark, tmp_path):
     from test_points import _rows
     from bruisewatch.plans import points
     inside, before = T0 - dt.timedelta(hours=1), T0 - dt.timedelta(hours=7)
     stored = _rows(spark, [("A", inside, 1), ("A", inside, 1), ("A", before, 2), ("A", T0, 3), ("B", inside, 4), ("B", inside, 5)])
-    stored.write.parquet(str(tmp_path / "points.parquet"))
-    rows = points.export_points_wide(spark, str(tmp_path), measurement="nicla", now=T0).collect()
+    write_points(stored, str(tmp_path / "points"))
+    rows = points.export_points_wide(spark, str(tmp_path / "points"), measurement="nicla", now=T0).collect()
     assert [(r["address"], r["_time"], r["packet_id"], r["gyro_x"]) for r in rows] == [("A", inside, 1, 1.0)]
+
+
+def _hit(number, device, second, g):
+    return _message(number, device, "movement_sensor_data", f"2024-03-01 08:00:0{second},{number},0,0,0,0,0,{g * 4096},1,0,0,0")
+
+
+# Made up for the test: hits of 4 and 5 g, one of them delivered again in the same wave and in each later one.
+HITS = [[_hit(2, "A", 1, 4), (1, *_hit(2, "A", 1, 4)[1:]), _hit(3, "A", 2, 3), _message(4, "A", "prod_line", "line_5"), _hit(5, "x", 1, 9)],
+        [(6, *_hit(2, "A", 1, 4)[1:]), _hit(7, "A", 3, 5), _message(8, "A", "movement_sensor_data", "broken")],
+        [(9, *_hit(2, "A", 1, 4)[1:]), (10, *_hit(7, "A", 3, 5)[1:]), _hit(11, "B", 0, 4)]]
+ALERTS = [(1, "A", "line_1", 4.0), (7, "A", "line_5", 5.0), (11, "B", "line_2", 4.0)]
+
+
+@pytest.fixture(scope="module")
+def curve(spark):
+    return densify_curve(spark.createDataFrame([("variety_a", k, float(k), 10.0 * k) for k in range(4)], MATERIAL_CURVES))
+
+
+@pytest.mark.parametrize("waves", [HITS, [sum(HITS, [])]])
+def test_each_hard_hit_raises_one_alert(spark, registry, curve, tmp_path, waves):
+    """However the messages fall into batches, and with a restart between all of them."""
+    for wave in waves:
+        spark.createDataFrame(wave, SENSOR_MESSAGES).write.mode("append").parquet(str(tmp_path / "landing"))
+        S.start_impact_alerts(S.message_stream(spark, str(tmp_path / "landing")), registry, curve, str(tmp_path / "out"),
+                              str(tmp_path / "checkpoint"), trigger=S.AVAILABLE).awaitTermination()
+    rows = S.read_alerts(spark, str(tmp_path / "out")).orderBy("arrival_seq").collect()
+    assert [(r["arrival_seq"], r["address"], r["production_line"], r["magnitude"]) for r in rows] == ALERTS
+    assert [r["force_n"] for r in rows] == pytest.approx([m * 9.806 * 0.2 for *_, m in ALERTS])
+    assert [r["deformation_mm"] for r in rows] == pytest.approx([1.0, 1.0, 1.0])
+
+
+def test_alerts_keep_coming_until_stopped(spark, registry, curve, tmp_path):
+    (tmp_path / "landing").mkdir()
+    query = S.start_impact_alerts(S.message_stream(spark, str(tmp_path / "landing")), registry, curve, str(tmp_path / "out"),
+                                  str(tmp_path / "checkpoint"), interval="200 milliseconds")
+    try:
+        for n, wave in enumerate(HITS, 1):
+            spark.createDataFrame(wave, SENSOR_MESSAGES).write.mode("append").parquet(str(tmp_path / "landing"))
+            query.processAllAvailable()
+            assert S.read_alerts(spark, str(tmp_path / "out")).count() == n
+        assert query.isActive
+    finally:
+        query.stop()
+
+
+def test_a_curve_that_dips_is_refused(spark):
+    knots = [("variety_a", k, float(k), f) for k, f in enumerate([0.0, 5.0, 9.0, 7.0, 12.0])]
+    points = densify_curve(spark.createDataFrame(knots, MATERIAL_CURVES))
+    with pytest.raises(ValueError, match="falls before"):
+        deformation_lookup(spark.createDataFrame([(8.0,)], "force_n double"), points, "variety_a")
+
+
+def test_numbers_beyond_their_type_are_rejected(spark):
+    values = "G:1,2,3,A:4,5,6,Q:1,0,0,0"
+    payloads = [f"99999999999999999999,{values}", f"7,99999999999,{values}", f"7,-50,{values}", f"8,{values}"]
+    log = spark.createDataFrame([("A", T0, p) for p in payloads], PACKET_LOG)
+    assert [r["packet_id"] for r in D.decode_packets(log).collect()] == [8]
+    assert [r["rssi"] for r in D.decode_legacy_packets(log).collect()] == [-50]
+    assert sorted((r["payload"], r["reason"]) for r in D.rejected_packets(log).collect()) == [(p, "value") for p in sorted(payloads[:2])]

@@ -67,6 +67,38 @@ def test_recording_files_keep_their_name_and_whole_second_times(spark, tmp_path)
         lines = [",".join(time if n == "_time" else "" if n == "action" else "1" for n in names)
                  for time in ("2024-02-15 10:17:49", "2024-02-15 10:17:49.250000")]
         (folder / f"{name}.csv").write_text("\n".join([",".join(names), *lines]) + "\n")
-    rows = read_recording_files(spark, str(folder)).select("recording", P.F.col("_time").cast("string")).collect()
+    rows = read_recording_files(spark, str(folder)).select("file", P.F.col("_time").cast("string")).collect()
     assert sorted(map(tuple, rows)) == sorted((n, t) for n in ("apple 1", "bowl_x_2023-12-29")
                                               for t in ("2024-02-15 10:17:49", "2024-02-15 10:17:49.25"))
+
+
+def _files(store):
+    return set(glob.glob(f"{store}/*/*/*/*.parquet"))
+
+
+def test_merges_write_only_partitions_that_change(spark, tmp_path):
+    store = str(tmp_path / "store")
+    days = [DAY + dt.timedelta(days=n) for n in range(3)]
+    P.create_store(_rows(spark, [("a", day, 1) for day in days] + [("a", DAY, 1), (None, DAY, 1)]), store)
+    first = _files(store)
+    new = _rows(spark, [("a", days[1], 5), ("a", days[1], 6), ("b", days[1], 7), ("a", days[2], 1)]).withColumn("arrival_seq", P.F.col("packet_id"))
+    assert P.merge_points(spark, store, new) == 1
+    second = _files(store)
+    assert first < second and all("version=1/measurement=nicla/date=2024-03-06" in f for f in second - first)
+    kept = [(None, DAY, 1), ("a", DAY, 1), ("a", days[1], 6), ("a", days[2], 1), ("b", days[1], 7)]
+    rows = P.read_store(spark, store).select("address", "_time", "packet_id").collect()
+    assert sorted(map(tuple, rows), key=str) == sorted(kept, key=str)
+    assert P.merge_points(spark, store, new) == 0 and _files(store) == second
+    later = _rows(spark, [("c", DAY + dt.timedelta(days=9), 1), (None, DAY, 2)]).withColumn("arrival_seq", P.F.lit(1))
+    assert P.merge_points(spark, store, later) == 2
+    assert P.read_store(spark, store).count() == 6
+
+
+def test_extracts_read_only_folders_of_the_window(spark, tmp_path):
+    P.write_points(_rows(spark, [("a", DAY + dt.timedelta(days=n), n) for n in range(4)]), str(tmp_path / "store"))
+    points = P.filter_series(P.read_points(spark, str(tmp_path / "store")), "nicla")
+    found = P.time_range(points, dt.timedelta(hours=30), DAY + dt.timedelta(days=2, hours=1), date_col="date")
+    assert sorted(r["packet_id"] for r in found.collect()) == [1, 2]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    filters = plan.split("PartitionFilters: [")[1].split("PushedFilters")[0]
+    assert "measurement" in filters and "date" in filters
