@@ -31,7 +31,7 @@ from bruisewatch.llm.tokens import END_OF_TEXT, encode, encoding
 #: Characters in a range of a long text; shorter texts are encoded whole.
 RANGE = 1 << 15
 #: Text that is encoded and looked up together.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 #: Fragments that one step joins.
 FAN = 16
 #: How sentencepiece writes a blank.
