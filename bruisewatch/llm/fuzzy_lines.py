@@ -24,15 +24,19 @@ CHARACTERS = 5
 #: Lines that are 80 % similar share a band with a probability of 99.7 %, those of 90 % with nearly 1.
 BANDS = 8
 BAND_ROWS = 3
-#: Values of two signatures that must agree in their last two bits: 80 % similar lines have 18 of 21 beyond a
-#: shared band, unrelated ones 6.
-ALIKE = BAND_ROWS + 11
+#: Values in a signature, of which one bit each is kept, and how many bits of two signatures must agree. Lines that are
+#: 80 % similar and share a band have 115 in common, and 99.9 % of them at least 105; those of 50 % have 97, others 66.
+VALUES = 128
+ALIKE = 105
 #: Lines with a common band key that are compared each with each; more are linked in a row, unseen.
-COMPARED = 512
+COMPARED = 1 << 12
 #: Text whose lines are signed together: little enough for a core's cache.
 SIGNED_BYTES = 1 << 18
 
-_FACTORS = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+#: The columns that hold a signature's bits.
+SKETCH = ("sketch", "sketch_rest")
+
+_FACTORS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def character_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -61,14 +65,14 @@ def character_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def band_keys(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A row of band keys for each set, and the last two bits of each value of its signature. Every set must have a shingle."""
+    """A row of band keys for each set, and a row with a bit of each value of its signature. Every set must have a shingle."""
     short = (hashes >> np.uint64(32)).astype(np.uint32)
-    keys, sketch = np.zeros((len(offsets) - 1, BANDS), dtype=np.uint64), np.zeros(len(offsets) - 1, dtype=np.uint64)
+    keys, sketch = np.zeros((len(offsets) - 1, BANDS), dtype=np.uint64), np.zeros((len(offsets) - 1, VALUES // 64), dtype=np.uint64)
     for k, factor in enumerate(_FACTORS):
         least = np.minimum.reduceat((short ^ np.uint32(factor >> np.uint64(32))) * np.uint32(factor & np.uint64(0xFFFFFFFF)), offsets[:-1])
-        scrambled = mix(least + np.uint64(k))
-        keys[:, k // BAND_ROWS] = mix(keys[:, k // BAND_ROWS] + scrambled)
-        sketch |= (scrambled & np.uint64(3)) << np.uint64(2 * k)
+        if k < BANDS * BAND_ROWS:
+            keys[:, k // BAND_ROWS] = mix(keys[:, k // BAND_ROWS] + mix(least + np.uint64(k)))
+        sketch[:, k // 64] |= (least >> np.uint32(9) & np.uint32(1)).astype(np.uint64) << np.uint64(k % 64)
     return keys.view(np.int64), sketch.view(np.int64)
 
 
@@ -82,32 +86,31 @@ def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if number not in seen:
                     seen.add(number)
                     new.append(k)
-            counts, sketches = np.zeros(block.num_rows, dtype=np.int32), np.zeros(block.num_rows, dtype=np.int64)
+            counts, sketches = np.zeros(block.num_rows, dtype=np.int32), np.zeros((block.num_rows, VALUES // 64), dtype=np.int64)
             keys = np.zeros(0, dtype=np.int64)
             if new:
                 keys, sketches[new] = band_keys(*character_shingles(block.column("value").take(pa.array(new))))
                 counts[new] = BANDS
             ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([block.column(c) for c in ("doc", "line", "id", "size")] + [
-                pa.array(sketches, mask=counts == 0), pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.ravel()))],
-                names=["doc", "line", "id", "size", "sketch", "keys"])
+                *(pa.array(half, mask=counts == 0) for half in sketches.T), pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.ravel()))],
+                names=["doc", "line", "id", "size", *SKETCH, "keys"])
 
 
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links lines that share a band key and whose signatures look alike. The rows come in the order of their keys."""
-    held = np.zeros((3, 0), dtype=np.int64)
-    even = np.uint64(0x5555555555555555)
+    held = np.zeros((2 + len(SKETCH), 0), dtype=np.int64)
     for batch in batches:
-        held = np.concatenate([held, np.stack([batch.column(c).to_numpy() for c in ("key", "id", "sketch")])], axis=1)
-        key, number, sketch = held[0], held[1], held[2].view(np.uint64)
+        held = np.concatenate([held, np.stack([batch.column(c).to_numpy() for c in ("key", "id", *SKETCH)])], axis=1)
+        held = held[:, np.concatenate([[True], (held[0, 1:] != held[0, :-1]) | (held[1, 1:] != held[1, :-1])])[: held.shape[1]]]
+        key, number, sketch = held[0], held[1], held[2:].view(np.uint64)
         first = np.searchsorted(key, key)
         crowded = np.searchsorted(key, key, side="right") - first > COMPARED
         pairs = []
         at = np.flatnonzero(key[1:] == key[:-1])
         distance = 1
         while len(at):
-            differ = sketch[at] ^ sketch[at + distance]
-            alike = BANDS * BAND_ROWS - np.bitwise_count((differ | (differ >> np.uint64(1))) & even) >= ALIKE
+            alike = np.bitwise_count(sketch[:, at] ^ sketch[:, at + distance]).sum(axis=0) <= VALUES - ALIKE
             wanted = (alike | crowded[at]) & (number[at] != number[at + distance])
             pairs.append(np.stack([number[at + distance][wanted], number[at][wanted]]))
             distance += 1
@@ -137,10 +140,10 @@ def repeated_lines(documents: DataFrame, percent: int = 80, key: str = "doc_id",
     (texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "value"))
      .where(F.col("value").rlike(r"\S")).withColumn("size", F.greatest(F.length("value") - CHARACTERS + 1, F.lit(1)))
      .withColumn("id", _line_id(F.col("value")))
-     .mapInArrow(_keyed, "doc long, line int, id long, size int, sketch long, keys array<long>").write.parquet(f"{work}/lines"))
+     .mapInArrow(_keyed, "doc long, line int, id long, size int, sketch long, sketch_rest long, keys array<long>").write.parquet(f"{work}/lines"))
     lines = documents.sparkSession.read.parquet(f"{work}/lines")
 
-    keyed = lines.where("sketch is not null").select(F.explode("keys").alias("key"), "id", "sketch")
+    keyed = lines.where("sketch is not null").select(F.explode("keys").alias("key"), "id", *SKETCH)
     candidates = connected_components(keyed.repartition("key").sortWithinPartitions("key", "id").mapInArrow(
         lambda batches: forest(_alike(batches)), "a long, b long"))
     first = lines.groupBy("id").agg(F.min(F.struct("doc", "line")).alias("first"), F.count("*").alias("copies"), F.max("size").alias("size"))
