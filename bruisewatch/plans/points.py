@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bruisewatch.functions.motion import ACCEL_LSB, IMPACT_THRESHOLDS, norm3
+from bruisewatch.functions.motion import ACCEL_LSB, IMPACT_THRESHOLDS, impact_force, norm3
 from bruisewatch.operators import points as P
+from bruisewatch.operators.curve import DEFAULT_CURVE, deformation_lookup, densify_curve
 from bruisewatch.operators.grid import STEP_US, cut_at_gaps, fill_grid, resample_mean
 from bruisewatch.operators.impact import zone_grid, zone_impact_counts, zoned_rows
 from bruisewatch.operators.devices import with_sessions
@@ -130,18 +131,42 @@ def device_exposure_history(spark: SparkSession, data_dir: str, max_gap_s: float
     return spans.join(exposure, keys).drop("stretch")
 
 
+SESSION = ["address", "session"]
+
+
+def _sessions(points: DataFrame) -> DataFrame:
+    """Tagged points, repeats and rewrites collapsed, split into sessions per device at counter restarts."""
+    return with_sessions(P.canonical_names(P.without_rewrites(points.where(F.col("address").isNotNull()))), time_col="_time")
+
+
 def fleet_zone_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone and impact-class histogram of every device session in the point store.
 
-    Tagged points (repeats and rewrites collapsed) are split into sessions per
-    device at counter restarts; each session then goes through the same zone
-    detection, 10 ms grid and class count as a recording.
+    Each session goes through the same zone detection, 10 ms grid and class count as a recording.
+    """
+    grid = zone_grid(zoned_rows(_sessions(_points(spark, data_dir)), SESSION), SESSION)
+    return zone_impact_counts(grid, SESSION).select(*SESSION, "zone", "impact", "buckets")
+
+
+def line_zone_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which zone of which production line treats fruit worst, over all device sessions.
+
+    A session belongs to the line of its earliest point that has one, even if that point was written again.
     """
-    pts = P.canonical_names(P.without_rewrites(_points(spark, data_dir).where(F.col("address").isNotNull())))
-    tagged = with_sessions(pts, time_col="_time")
-    keys = ["address", "session"]
-    grid = zone_grid(zoned_rows(tagged, keys), keys)
-    return zone_impact_counts(grid, keys).select(*keys, "zone", "impact", "buckets")
+    points = _points(spark, data_dir)
+    sessions = _sessions(points).checkpoint()
+    key = ["address", "_time", "packet_id"]
+    named = points.where(F.col("production_line").isNotNull()).select(*key, "production_line").join(sessions.select(*key, "session"), key)
+    lines = named.groupBy(*SESSION).agg(F.min(F.struct("_time", "production_line")).alias("_first"))
+    buckets = F.count(F.lit(1))
+    zones = zone_grid(zoned_rows(sessions, SESSION), SESSION).groupBy(*SESSION, "zone").agg(
+        buckets.alias("_all"), F.count_if(F.col("magnitude") > IMPACT_THRESHOLDS[0]).alias("_hit"), F.max("magnitude").alias("_peak"))
+    report = zones.join(lines, SESSION, "left").groupBy(F.col("_first.production_line").alias("production_line"), "zone").agg(
+        buckets.alias("sessions"), (F.sum("_all") * F.lit(STEP_US / 1e6)).alias("seconds"),
+        (F.sum("_hit") * F.lit(STEP_US / 1e6)).alias("impact_seconds"), F.max("_peak").alias("peak_magnitude"))
+    curve = densify_curve(read_table(spark, data_dir, "material_curves"))
+    return deformation_lookup(report.withColumn("_force", impact_force("peak_magnitude")), curve, DEFAULT_CURVE,
+                              force="_force", out="peak_deformation_mm").drop("_force")
 
 
 # ---- reference SQL (DuckDB) stating what some of these jobs return --------------

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bruisewatch.operators import grid as G
 from bruisewatch.operators import impact as I
 from bruisewatch.plans import impact, points
-from bruisewatch.schemas import POINTS, RECORDINGS
+from bruisewatch.schemas import MATERIAL_CURVES, POINTS, RECORDINGS
 from bruisewatch.sources.tables import read_table
 
 T0 = dt.datetime(2024, 3, 1, 8)
@@ -80,3 +80,16 @@ def test_exposure_per_unbroken_stretch(spark, tmp_path):
     found = points.device_exposure_history(spark, str(tmp_path)).orderBy("start_time").collect()
     assert [(r["address"], r["readings"], r["end_time"]) for r in found] == [("A", 2, T0 + dt.timedelta(seconds=0.04)), ("A", 1, T0 + dt.timedelta(seconds=90_000))]
     assert [tuple(r)[4:] for r in found] == [pytest.approx((0.05, 0.03, 2.5)), pytest.approx((0.01, 0.01, 4.0))]
+
+
+def test_zones_are_reported_by_the_sessions_first_line(spark, tmp_path):
+    def point(address, second, packet, g, line):
+        return ("nicla", address, line, T0 + dt.timedelta(seconds=second), packet, 0.0, 0.0, 0.0, 0.0, 0.0, g * 4096.0, 1.0, 0.0, 0.0, 0.0)
+
+    rows = [point("A", 0, 1, 0.5, None), point("A", 0.02, 2, 2.5, "line_2"), point("A", 0.02, 2, 2.5, "line_1"), point("A", 0.03, 3, 0.5, "line_0"),
+            point("A", 5, 1, 4.0, "line_1"), point("B", 0, 1, 0.5, None)]
+    spark.createDataFrame(rows, POINTS).write.parquet(str(tmp_path / "points.parquet"))
+    knots = [("variety_a", k, float(k), 10.0 * k) for k in range(4)]
+    spark.createDataFrame(knots, MATERIAL_CURVES).write.parquet(str(tmp_path / "material_curves.parquet"))
+    found = {r["production_line"]: tuple(r)[1:] for r in points.line_zone_report(spark, str(tmp_path)).collect()}
+    assert found == {"line_1": pytest.approx((0, 2, 0.05, 0.03, 4.0, 1.0)), None: pytest.approx((0, 1, 0.01, 0.0, 0.5, 1.0))}
