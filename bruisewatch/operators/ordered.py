@@ -53,7 +53,8 @@ def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk
     """Add inclusive running sums of expressions along each series.
 
     ``sums`` maps an output name to an expression; each output holds the sum
-    of that expression over the series' rows up to and including this row.
+    of that expression over the series' rows up to and including this row, nulls
+    counting as 0.
     Use ``F.lit(1)`` to number rows.
     """
     df = _with_part(df, [*keys, chunk])
@@ -63,7 +64,7 @@ def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk
     cw = _chunks(keys, chunk).rowsBetween(_UNB, -1)
     offsets = totals.select("_part", *[F.sum(f"_t_{n}").over(cw).alias(f"_o_{n}") for n in sums])
     out = _join_back(local, offsets)
-    out = out.withColumns({n: F.col(f"_rs_{n}") + F.coalesce(F.col(f"_o_{n}"), F.lit(0))
+    out = out.withColumns({n: F.coalesce(F.col(f"_rs_{n}"), F.lit(0)) + F.coalesce(F.col(f"_o_{n}"), F.lit(0))
                            for n in sums})
     return out.drop(*[f"_rs_{n}" for n in sums], *[f"_o_{n}" for n in sums])
 

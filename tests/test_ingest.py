@@ -148,3 +148,24 @@ def test_numbers_beyond_their_type_are_rejected(spark):
     assert [r["packet_id"] for r in D.decode_packets(log).collect()] == [8]
     assert [r["rssi"] for r in D.decode_legacy_packets(log).collect()] == [-50]
     assert sorted((r["payload"], r["reason"]) for r in D.rejected_packets(log).collect()) == [(p, "value") for p in sorted(payloads[:2])]
+
+
+def test_streamed_readings_reach_every_sink_once(spark, registry, tmp_path):
+    """With a restart between two waves of made-up packets."""
+    packet = "{},G:164,0,0,A:4096,0,0,Q:1,0,0,0"
+    landing, seen = str(tmp_path / "landing"), []
+    for wave in ([("A", 1), ("B", 2), ("x", 3)], [("A", 4)]):
+        rows = [(device, T0 + dt.timedelta(seconds=n), packet.format(n)) for device, n in wave]
+        spark.createDataFrame(rows, PACKET_LOG).write.mode("append").parquet(landing)
+        readings = S.reading_stream(S.packet_stream(spark, landing), registry)
+        S.start_to_csv(readings, str(tmp_path / "csv"), str(tmp_path / "c1")).awaitTermination()
+        S.start_fan_out(readings, str(tmp_path / "sinks"), str(tmp_path / "c2")).awaitTermination()
+        seen += [(device, n) for device, n in wave if device != "x"]
+    csv = spark.read.options(**S.CSV_OPTIONS).csv(str(tmp_path / "csv"))
+    points = spark.read.parquet(str(tmp_path / "sinks/points"))
+    copies = spark.read.options(**S.CSV_OPTIONS).csv(str(tmp_path / "sinks/csv"))
+    for sink in (csv, points, copies):
+        assert sorted((r[0], int(r[1])) for r in sink.select("address", "packet_id").collect()) == sorted(seen)
+    assert {(float(r[0]), float(r[1])) for r in csv.select("gyro_x", "accel_x").collect()} == {(10.0, 1.0)}
+    messages = spark.read.parquet(str(tmp_path / "sinks/messages")).select("topic", "payload").collect()
+    assert sorted((r["topic"].split("/")[1], int(r["payload"].split(",")[1])) for r in messages) == sorted(seen)

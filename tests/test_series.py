@@ -118,3 +118,16 @@ def test_zone_histogram_matches_model(spark, small_dir):
     got = got.sort_values(key).reset_index(drop=True)
     want = want.sort_values(key).reset_index(drop=True)
     assert got[key + ["buckets"]].astype("int64").equals(want[key + ["buckets"]].astype("int64"))
+
+
+def test_smoothing_goes_on_from_run_to_run(spark):
+    """Made-up currents of two runs of one configuration and one of another; a missing one is skipped."""
+    from bruisewatch.operators.power import smooth_by_group
+
+    started = dt.datetime(2024, 3, 1, 8)
+    runs = spark.createDataFrame([(1, started + dt.timedelta(hours=1)), (2, started), (3, started)], "run_id long, started_at timestamp_ntz")
+    rows = [(2, 0, 1.0, 3.7), (2, 1, 3.0, 3.7), (1, 0, None, 3.7), (1, 1, 5.0, 3.7), (3, 0, 9.0, 4.1)]
+    summary = spark.createDataFrame([(r, p, c, v, 20) for r, p, c, v in rows],
+                                    "run_id long, pos long, rolling_current double, battery_level double, frequency int")
+    found = {(r["run_id"], r["pos"]): r["smoothed"] for r in smooth_by_group(summary, runs, size=2).collect()}
+    assert found == {(2, 0): 1.0, (2, 1): 2.0, (1, 0): 3.0, (1, 1): 5.0, (3, 0): 9.0}
