@@ -106,10 +106,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     found = decontamination.find_contamination(
         read(spark, data_dir, "documents").select("doc_id", "text"), benchmark, keep=["doc_id"])
     found = found.select("doc_id", "contamination.n_words", "contamination.contaminated", "contamination.windows",
-                         F.size("contamination.hit_words").cast("long").alias("n_hit")).checkpoint()
-    items = decontamination.contaminating_items(found, benchmark, "doc_id", F.col("windows"))
+                         F.size("contamination.hit_words").cast("long").alias("n_hit"),
+                         F.monotonically_increasing_id().alias("row")).checkpoint()
+    items = decontamination.contaminating_items(found, benchmark, "row", F.col("windows"))
     named = F.coalesce("items", F.array())
-    return found.join(items, "doc_id", "left").select(
+    return found.join(items, "row", "left").select(
         "doc_id", "n_words", "n_hit", F.size(named).cast("long").alias("n_items"),
         F.sha2(F.array_join(named, ","), 256).alias("items_sha256"), "contaminated")
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bruisewatch.llm.components import connected_components
+from bruisewatch.llm.frames import free_name
 from bruisewatch.llm.similar_sets import link_clusters, meeting, with_cells
 from bruisewatch.llm.text_arrays import blocks, buffer_of, mix, shingles
 from bruisewatch.session import run_dir
@@ -83,8 +84,8 @@ def _described(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> I
             order = np.argsort(owner, kind="stable")
             ends = np.searchsorted(owner[order], np.arange(len(sets) + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
-                block.column("doc"), pa.array(sizes), pa.array(numbers, mask=sizes == 0),
-                pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[order].view(np.int64)))], names=["doc", "n_shingles", "set_id", "keys"])
+                block.column("doc"), block.column("text_id"), pa.array(sizes), pa.array(numbers, mask=sizes == 0),
+                pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[order].view(np.int64)))], names=["doc", "text_id", "n_shingles", "set_id", "keys"])
 
 
 def near_duplicates(documents: DataFrame, words: int = 3, percent: int = 90, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -95,19 +96,21 @@ def near_duplicates(documents: DataFrame, words: int = 3, percent: int = 90, key
     shingles are at least ``percent`` times all. ``component_id`` is the smallest
     id that links lead to. Documents without words are linked with nothing. Repeated rows
     stay, and rows without an id get the component of their text, if any other has one.
+    Of rows that share an id but not the text, each is linked by its own text.
     Sets are told apart by 64-bit hashes.
     """
     work = run_dir(documents.sparkSession, "near_duplicates")
-    texts = documents.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
+    texts = documents.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"), F.xxhash64(text).alias("text_id"))
     texts.mapInArrow(lambda batches: _described(batches, words, percent),
-                     "doc long, n_shingles long, set_id long, keys array<long>").write.parquet(f"{work}/sets")
+                     "doc long, text_id long, n_shingles long, set_id long, keys array<long>").write.parquet(f"{work}/sets")
     sets = documents.sparkSession.read.parquet(f"{work}/sets")
 
     candidates = connected_components(meeting(sets.select(F.explode("keys").alias("key"), F.col("set_id").alias("id"))))
+    named = F.when(F.col("doc").isNotNull(), F.struct("doc", "text_id"))
     first = sets.where("set_id is not null").groupBy("set_id").agg(
-        F.min("doc").alias("doc"), F.max("n_shingles").alias("size"))
+        F.min(named).alias("first"), F.max("n_shingles").alias("size")).select("set_id", "first.*", "size")
     found = with_cells(first.join(candidates, F.col("set_id") == F.col("id")).withColumnRenamed("component", "cluster"))
-    members = texts.join(found.select("doc", "cluster", "cells", "id"), "doc").select("cluster", "cells", "id", "text")
+    members = texts.join(found.select("doc", "text_id", "cluster", "cells", "id"), ["doc", "text_id"]).select("cluster", "cells", "id", "text")
     linked = connected_components(link_clusters(members, percent, lambda part: shingles(*buffer_of(part), words)))
 
     groups = first.join(linked, F.col("set_id") == F.col("id"), "left").select("set_id", "doc", F.coalesce("component", "set_id").alias("component"))
@@ -115,3 +118,23 @@ def near_duplicates(documents: DataFrame, words: int = 3, percent: int = 90, key
     named = groups.join(smallest, "component").select("set_id", "smallest")
     return sets.join(named, "set_id", "left").select(
         F.col("doc").alias(key), "n_shingles", F.coalesce("smallest", "doc").alias("component_id"))
+
+
+def one_of_each(documents: DataFrame, words: int = 3, percent: int = 90, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents without those that are nearly equal to one with a smaller id, with their columns unchanged.
+
+    Of rows with the same id and text, or without an id and with the same text, one stays.
+    Otherwise rows without an id stay, and so do documents without words.
+    """
+    spark, work = documents.sparkSession, run_dir(documents.sparkSession, "one_of_each")
+    groups = near_duplicates(documents, words, percent, key, text)
+    groups.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("id")).distinct().write.parquet(f"{work}/others")
+    number, digest = free_name(documents, "repeated_id"), free_name(documents, "repeated_text")
+    (documents.groupBy(F.col(key).alias(number), F.xxhash64(text).alias(digest)).count().where("count > 1")
+     .select(number, digest).write.parquet(f"{work}/repeated"))
+
+    # Both are read from files, so that Spark knows their size and spares the texts a shuffle where they are small.
+    others, repeated = spark.read.parquet(f"{work}/others"), spark.read.parquet(f"{work}/repeated")
+    kept = documents.join(others.withColumnRenamed("id", number), F.col(key) == F.col(number), "left_anti")
+    again = F.col(key).eqNullSafe(F.col(number)) & (F.xxhash64(text) == F.col(digest))
+    return kept.join(repeated, again, "left_anti").unionByName(kept.join(repeated, again, "left_semi").dropDuplicates([key, text]))

@@ -66,16 +66,18 @@ class Tree:
 
     def nearest(self, query_id: int, query: np.ndarray, k: int, limit: float) -> tuple[np.ndarray, np.ndarray]:
         """Ids and inner products of the k best vectors found, best first, equal ones by id."""
-        scaled = query * (self.longest / math.sqrt(query @ query))
+        largest = np.abs(query).max()
+        direction = query / largest
+        length = math.sqrt(direction @ direction)
+        scaled = direction * (self.longest / length)
         point = scaled @ self.axes[:-1]
         outside = np.maximum(np.maximum(self.low - point, point - self.high), 0)
         distance = np.einsum("ij,ij->i", outside, outside)
         order = np.argsort(distance, kind="stable")
         ids, scores = np.zeros(0, dtype=np.int64), np.zeros(0)
-        to_distance = 2 * self.longest / math.sqrt(query @ query)
         for at in range(0, len(order), VISITED):
             if len(ids) == k:
-                kth = max(2 * self.longest**2 - to_distance * scores[-1], 0.0)
+                kth = max(2 * self.longest * (self.longest - scores[-1] / largest / length), 0.0)
                 if distance[order[at]] >= limit * kth:
                     break
             rows = np.concatenate([self.leaves[leaf] for leaf in order[at : at + VISITED]])
