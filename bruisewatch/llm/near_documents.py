@@ -1,10 +1,10 @@
 """Groups of nearly equal documents: an exact join on the Jaccard similarity of word shingles.
 
 Two sets that are similar enough differ in few shingles. Dealt by hash into more parts
-than that, they agree in at least one part. So documents that share a part's signature
-become candidates, no similar pair is missed, and a part says far more than one shingle
-would: common passages bring few documents together. The candidates are then searched
-exactly.
+than that, they agree in at least one part. So documents that share the signature of one
+of their fullest parts become candidates, no similar pair is missed, and a part says far
+more than one shingle would: common passages bring few documents together. The candidates
+are then searched exactly.
 """
 
 from __future__ import annotations
@@ -27,23 +27,28 @@ _SALT = np.uint64(0xD6E8FEB86659FD93)
 
 
 @lru_cache(maxsize=4)
-def size_classes(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Least size, greatest difference and number of parts for each class of set sizes.
+def size_classes(percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Least size and number of parts for each class of set sizes.
 
-    Similar sets are in one class or in two that follow each other. The difference is the
-    greatest that similar sets of a class and the one before it can have.
+    Similar sets are in one class or in two that follow each other. There are more parts
+    than shingles in which similar sets of a class can differ.
     """
     least = [1]
     while least[-1] < 1 << 40:
-        least.append(least[-1] * 100 // percent + 1)
+        least.append(max(2 * least[-1], least[-1] * 100 // percent + 1))
     largest = np.array(least[1:], dtype=np.int64) - 1
     differ = 2 * largest * (100 - percent) // (100 + percent)
-    return np.array(least[:-1], dtype=np.int64), differ, differ + 2 + differ // 5
+    return np.array(least, dtype=np.int64), differ + 2 + differ // 5
 
 
 def signatures(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The signatures of all sets' parts, and the set of each."""
-    least, differ, parts_of = size_classes(percent)
+    """The signatures of the sets' fullest parts, and the set of each.
+
+    If a set differs from similar ones in n shingles at most, its n + 1 fullest parts are
+    enough: no more than n parts disagree, so the fullest part that agrees is among those of
+    both sets.
+    """
+    least, parts_of = size_classes(percent)
     sizes = np.array([len(s) for s in sets], dtype=np.int64)
     if not sizes.sum():
         return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
@@ -52,40 +57,50 @@ def signatures(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.nda
     made, owners = [], []
     for further in (0, 1):
         kind = np.searchsorted(least, np.maximum(sizes, 1), side="right") - 1 + further
-        parts = np.where((sizes > 0) & (differ[kind] > 0), parts_of[kind], 0)  # without a difference only equal sets are similar
+        largest = np.minimum(sizes * 100 // percent, least[kind + 1] - 1)  # of the similar sets in this class
+        differ = (sizes + largest) * (100 - percent) // (100 + percent)
+        parts = np.where((largest >= least[kind]) & (differ > 0), parts_of[kind], 0)  # without a difference only equal sets are similar
         base = np.cumsum(parts) - parts
         held = parts[owner] > 0
         at = (base[owner[held]] + (every[held] >> np.uint64(20)).astype(np.int64) % parts[owner[held]])
         total = np.zeros(parts.sum(), dtype=np.uint64)
         np.add.at(total, at, marks[held])
-        filled = np.bincount(at, minlength=len(total)) > 0
         of = np.repeat(np.arange(len(sets)), parts)
-        empty = np.bincount(of[~filled], minlength=len(sets))
-        wanted = filled | (empty >= parts - differ[kind])[of]  # else the parts that agree might all be empty
-        number = (np.arange(len(total)) - base[of]).astype(np.uint64)
-        made.append(mix(mix(total) ^ (number << np.uint64(16) | kind[of].astype(np.uint64)))[wanted])
-        owners.append(of[wanted])
+        fullest = np.lexsort((-np.bincount(at, minlength=len(total)), of))
+        wanted = fullest[np.arange(len(total)) - base[of] <= differ[of]]
+        of = of[wanted]
+        number = (wanted - base[of]).astype(np.uint64)
+        made.append(mix(mix(total[wanted]) ^ (number << np.uint64(16) | kind[of].astype(np.uint64))))
+        owners.append(of)
     return np.concatenate(made), np.concatenate(owners)
 
 
-def _described(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
-    seen: set[int] = set()
+def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], np.ndarray]]:
+    """Blocks of rows with the set of each text and the number that tells sets apart."""
     for batch in batches:
         for block in blocks(batch, "text"):
             hashes, offsets = shingles(*buffer_of(block.column("text")), words)
             sets = [np.unique(hashes[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-            sizes = np.array([len(s) for s in sets], dtype=np.int64)
-            numbers = np.array([mix(np.array([mix(s).sum(dtype=np.uint64) + np.uint64(len(s))]))[0] for s in sets], dtype=np.uint64).view(np.int64)
-            new = []  # copies within a task are described once
-            for k, number in enumerate(numbers.tolist()):
-                new.append(sizes[k] > 0 and number not in seen)
+            yield block, sets, np.array([mix(np.array([mix(s).sum(dtype=np.uint64) + np.uint64(len(s))]))[0] for s in sets], dtype=np.uint64).view(np.int64)
+
+
+def _described(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    for block, sets, numbers in _sets(batches, words):
+        sizes = np.array([len(s) for s in sets], dtype=np.int64)
+        yield pa.RecordBatch.from_arrays([block.column("doc"), block.column("text_id"), pa.array(sizes), pa.array(numbers, mask=sizes == 0)],
+                                         names=["doc", "text_id", "n_shingles", "set_id"])
+
+
+def _signed(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
+    seen: set[int] = set()
+    for _, sets, numbers in _sets(batches, words):
+        new = []  # copies within a task are signed once
+        for k, number in enumerate(numbers.tolist()):
+            if number not in seen:
                 seen.add(number)
-            keys, owner = signatures([s if n else s[:0] for s, n in zip(sets, new, strict=True)], percent)
-            order = np.argsort(owner, kind="stable")
-            ends = np.searchsorted(owner[order], np.arange(len(sets) + 1)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([
-                block.column("doc"), block.column("text_id"), pa.array(sizes), pa.array(numbers, mask=sizes == 0),
-                pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[order].view(np.int64)))], names=["doc", "text_id", "n_shingles", "set_id", "keys"])
+                new.append(k)
+        keys, owner = signatures([sets[k] for k in new], percent)
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(numbers[new][owner])], names=["key", "id"])
 
 
 def near_duplicates(documents: DataFrame, words: int = 3, percent: int = 90, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -101,11 +116,13 @@ def near_duplicates(documents: DataFrame, words: int = 3, percent: int = 90, key
     """
     work = run_dir(documents.sparkSession, "near_duplicates")
     texts = documents.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"), F.xxhash64(text).alias("text_id"))
-    texts.mapInArrow(lambda batches: _described(batches, words, percent),
-                     "doc long, text_id long, n_shingles long, set_id long, keys array<long>").write.parquet(f"{work}/sets")
+    texts.mapInArrow(lambda batches: _described(batches, words),
+                     "doc long, text_id long, n_shingles long, set_id long").write.parquet(f"{work}/sets")
     sets = documents.sparkSession.read.parquet(f"{work}/sets")
 
-    candidates = connected_components(meeting(sets.select(F.explode("keys").alias("key"), F.col("set_id").alias("id"))))
+    # Signatures take more room than the texts, so they are made where they are moved and never stored.
+    keys = texts.select("text").mapInArrow(lambda batches: _signed(batches, words, percent), "key long, id long")
+    candidates = connected_components(meeting(keys))
     named = F.when(F.col("doc").isNotNull(), F.struct("doc", "text_id"))
     first = sets.where("set_id is not null").groupBy("set_id").agg(
         F.min(named).alias("first"), F.max("n_shingles").alias("size")).select("set_id", "first.*", "size")

@@ -172,6 +172,18 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_documents.near_duplicates(documents(spark, texts.items()).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("percent", [50, 80, 90, 95])
+def test_similar_sets_share_one_of_few_signatures(percent):
+    rng = np.random.default_rng(percent)
+    for size in rng.integers(1, 400, 300).tolist():
+        first = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+        lost = int(rng.integers(0, size * (100 - percent) // 100 + 1))
+        added = rng.integers(0, 1 << 63, (100 * (size - lost) // percent - size), dtype=np.uint64)  # as many as similar sets can have
+        keys, owner = near_documents.signatures([np.unique(first), np.unique(np.concatenate([first[lost:], added]))], percent)
+        assert not lost + len(added) or set(keys[owner == 0]) & set(keys[owner == 1])
+        assert (owner == 0).sum() <= 2 * (1 + size * (100 - percent) * (100 + percent) // (percent * (100 + percent)))
+
+
 def test_texts_that_share_an_id_are_linked_apart(spark):
     a, b = prose(1), prose(2)
     rows = [(3, a + " ka"), (5, a), (5, b), (7, b + " lo")]
