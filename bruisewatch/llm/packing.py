@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,6 @@ from bruisewatch.llm.tokens import encode
 #: several hundred MB to encode and save no time.
 ENCODE_BYTES = 1 << 20
 PACK_IDS = 16 << 20
-#: Light sequences that give two pieces for one in the local search.
-LIGHT = 12
 
 PIECE = T.StructType([
     T.StructField("piece", T.IntegerType()), T.StructField("start", T.LongType()), T.StructField("ids", T.BinaryType()),
@@ -57,38 +56,59 @@ def best_fit(lengths: np.ndarray, size: int) -> list[list[int]]:
     return sequences
 
 
+def _pairs(pieces: list[int], lengths: list[int]) -> dict[int, tuple[int, int]]:
+    """Two of the pieces for each length that two can have together."""
+    by_length: dict[int, list[int]] = {}
+    for k in pieces:
+        by_length.setdefault(lengths[k], []).append(k)
+    return {a + b: (by_length[a][0], by_length[b][0]) for a, b in combinations(by_length, 2)} | {
+        2 * a: (same[0], same[1]) for a, same in by_length.items() if len(same) > 1}
+
+
 def _exchange(bins: list[list[int]], lengths: list[int], fill: list[int], size: int) -> None:
     """One pass from the fullest underfull sequence to the lightest.
 
-    Each takes from lighter ones what fills it best: a piece that fits, a longer piece for
-    one of its own, or two pieces of a light sequence for one of its own.
+    Each takes from lighter ones what fills it best: one piece or two of the same sequence,
+    for none, one or two of its own.
     """
     order = sorted((b for b in range(len(bins)) if 0 < fill[b] < size), key=lambda b: -fill[b])
     pool = sorted((lengths[k], k, b) for b in order for k in bins[b])
+    places = {b: place for place, b in enumerate(order)}
+    paired: list[set[int]] = [set() for _ in order]
+    by_pair: list[list[int]] = [[] for _ in range(size + 1)]  # places of the sequences with two pieces of this length together
+    pairs = 0  # bit n: some sequence has two pieces of n tokens together
+
+    def list_pairs(place: int, found: set[int]) -> None:
+        nonlocal pairs
+        for both in paired[place] - found:
+            del by_pair[both][bisect_left(by_pair[both], place)]
+            if not by_pair[both]:
+                pairs ^= 1 << both
+        for both in found - paired[place]:
+            insort(by_pair[both], place)
+            pairs |= 1 << both
+        paired[place] = found
+
+    for place, b in enumerate(order):
+        list_pairs(place, set(_pairs(bins[b], lengths)))
     for place, taker in enumerate(order):
+        list_pairs(place, set())
         for k in bins[taker]:
             del pool[bisect_left(pool, (lengths[k], k, taker))]
         while 0 < fill[taker] < size:
             room = size - fill[taker]
-            gain, give, take = 0, None, ()
-            for own in [None, *bins[taker]]:
-                held = lengths[own] if own is not None else 0
+            gain, give, take = 0, (), ()
+            owns = {0: ()} | {lengths[k]: (k,) for k in bins[taker]}
+            for held, own in (owns | {n: own for n, own in _pairs(bins[taker], lengths).items() if n not in owns}).items():
                 at = bisect_right(pool, (held + room, len(lengths), 0)) - 1
                 if at >= 0 and pool[at][0] - held > gain:
                     gain, give, take = pool[at][0] - held, own, (pool[at],)
-            if gain < room:
-                for giver in order[max(place + 1, len(order) - LIGHT) :]:
-                    inside = sorted((lengths[k], k, giver) for k in bins[giver])
-                    for own in bins[taker]:
-                        held, low, high = lengths[own], 0, len(inside) - 1
-                        while low < high:
-                            both = inside[low][0] + inside[high][0]
-                            if both > held + room:
-                                high -= 1
-                                continue
-                            if both - held > gain:
-                                gain, give, take = both - held, own, (inside[low], inside[high])
-                            low += 1
+                both = (pairs & ((2 << held + room) - 1)).bit_length() - 1
+                if both - held > gain:
+                    giver = order[by_pair[both][-1]]
+                    gain, give, take = both - held, own, tuple((lengths[k], k, giver) for k in _pairs(bins[giver], lengths)[both])
+                if gain == room:
+                    break
             if not gain or fill[take[0][2]] > fill[taker]:
                 break
             giver = take[0][2]
@@ -96,10 +116,11 @@ def _exchange(bins: list[list[int]], lengths: list[int], fill: list[int], size:
                 del pool[bisect_left(pool, item)]
                 bins[giver].remove(item[1])
                 bins[taker].append(item[1])
-            if give is not None:
-                bins[taker].remove(give)
-                bins[giver].append(give)
-                insort(pool, (lengths[give], give, giver))
+            for own in give:
+                bins[taker].remove(own)
+                bins[giver].append(own)
+                insort(pool, (lengths[own], own, giver))
+            list_pairs(places[giver], set(_pairs(bins[giver], lengths)))
             fill[taker] += gain
             fill[giver] -= gain
 

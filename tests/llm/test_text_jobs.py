@@ -289,6 +289,13 @@ def test_local_search_fills_what_best_fit_leaves():
     assert sorted(sum([5, 3, 2, 2, 2][k] for k in b) for b in bins) == [4, 10]
 
 
+def test_any_lighter_sequence_gives_two_pieces_for_one():
+    bins = [[0, 1], [2, 3], *([k] for k in range(4, 24))]  # 6 and 3 of 10 tokens; only the second has pieces that fill them up
+    lengths = [6, 3, 5, 2, *[6] * 20]
+    packing._exchange(bins, lengths, [sum(lengths[k] for k in b) for b in bins], 10)
+    assert [sorted(lengths[k] for k in b) for b in bins[:2]] == [[2, 3, 5], [6]]
+
+
 def test_local_search_goes_on_while_it_helps():
     lengths = np.random.default_rng(1).integers(400, 1000, 300)
     packed = packing.pack(lengths, 2048)
