@@ -5,26 +5,28 @@ The fruit is drawn as a unit sphere meshed on a regular grid of polar angle
 triangles ``2 (i (R - 1) + j)`` and the next id, and both take the distance
 from the sample's direction to the cell's ``(i, j)`` corner.
 
-Candidates are restricted to a band of polar rows around the sample, which
-is exact whenever the farthest kept triangle is nearer than any row outside
-the band can be; samples for which that does not hold are redone over the
-whole mesh.
+Each sample is measured against the whole mesh, a few samples at a time, so
+that a task needs the same memory for any number of them.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bruisewatch.functions.motion import CRITICAL_G, accel_magnitude_g, norm3
 from bruisewatch.functions.timecols import epoch_micros
 from bruisewatch.schemas import ACCEL
 
 DISTANCE_DECIMALS = 9
-# Half-width, in polar rows, of the first candidate band.
-BAND_ROWS = 8
+# Samples whose distances to every cell a task holds at once.
+SAMPLES_AT_ONCE = 128
 
 
 def sphere_mesh(spark: SparkSession, resolution: int = 60) -> DataFrame:
@@ -57,51 +59,28 @@ def hardest_samples(recordings: DataFrame, keys=("recording_id",), critical: flo
                        F.floor(severity * F.lit(patch_scale)).cast("int").alias("size"))
 
 
-def _distance(mesh_alias: str = "") -> Column:
-    dx = F.col("dx") - F.col("vx")
-    dy = F.col("dy") - F.col("vy")
-    dz = F.col("dz") - F.col("vz")
-    return F.round(F.sqrt(dx * dx + dy * dy + dz * dz), DISTANCE_DECIMALS)
-
-
-def _rank_patch(cands: DataFrame, keys: list[str]) -> DataFrame:
-    tris = cands.select(*keys, "size", "dist", F.explode(F.array(F.col("tri"), F.col("tri") + 1))
-                        .alias("triangle_id"))
-    w = Window.partitionBy(*keys).orderBy("dist", "triangle_id")
-    ranked = tris.withColumn("rank", F.row_number().over(w))
-    return ranked.where(F.col("rank") <= F.col("size"))
-
-
-def contact_patch(samples: DataFrame, mesh: DataFrame, keys=("recording_id",),
-                  resolution: int = 60, band_rows: int = BAND_ROWS) -> DataFrame:
+def contact_patch(samples: DataFrame, mesh: DataFrame, keys=("recording_id",)) -> DataFrame:
     """The ``size`` triangles nearest each sample's direction, ties to the lower id."""
     keys = list(keys)
-    r1 = resolution - 1
-    step = math.pi / r1
-    s = samples.where(F.col("size") > 0)
-    theta = F.acos(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("dz"))))
-    centre = F.floor(theta / F.lit(step)).cast("int")
-    s = s.withColumns({"_theta": theta, "_lo": F.greatest(F.lit(0), centre - band_rows),
-                       "_hi": F.least(F.lit(r1 - 1), centre + 1 + band_rows)})
-    band = s.withColumn("i", F.explode(F.sequence("_lo", "_hi")))
-    cands = band.join(F.broadcast(mesh), "i").withColumn("dist", _distance())
-    ranked = _rank_patch(cands, keys)
-    # Nearest possible distance of any row outside the band: the chord for the
-    # smallest polar-angle difference to an excluded row.
-    below = F.when(F.col("_lo") > 0, F.col("_theta") - F.lit(step) * (F.col("_lo") - 1))
-    above = F.when(F.col("_hi") < r1 - 1, F.lit(step) * (F.col("_hi") + 1) - F.col("_theta"))
-    gap = F.least(F.coalesce(below, F.lit(10.0)), F.coalesce(above, F.lit(10.0)))
-    bound = F.when(gap >= 10.0, F.lit(10.0)).otherwise(F.lit(2.0) * F.sin(gap / F.lit(2.0)))
-    limits = s.select(*keys, bound.alias("_bound"))
-    worst = ranked.groupBy(*keys).agg(F.max("dist").alias("_worst"), F.count(F.lit(1)).alias("_got"))
-    check = limits.join(worst, keys, "left").join(s.select(*keys, "size"), keys)
-    exact = check.where((F.col("_got") == F.col("size"))
-                        & (F.col("_worst") < F.col("_bound") - F.lit(2 * 10.0 ** -DISTANCE_DECIMALS)))
-    good = ranked.join(exact.select(*keys), keys, "left_semi")
-    redo = s.join(exact.select(*keys), keys, "left_anti")
-    every_row = redo.withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(r1 - 1))))
-    full = every_row.join(F.broadcast(mesh), "i").withColumn("dist", _distance())
-    rest = _rank_patch(full, keys)
-    cols = [*keys, F.col("rank").cast("int").alias("rank"), F.col("triangle_id").cast("int").alias("triangle_id"),
-            "dist"]
-    return good.select(*cols).unionByName(rest.select(*cols)).withColumnRenamed("dist", "distance")
+    cells = np.array(mesh.orderBy("tri").select("tri", "vx", "vy", "vz").collect()).T
+    triangle, corners = cells[0].astype(np.int32), cells[1:]
+    schema = T.StructType([*(samples.schema[k] for k in keys), T.StructField("rank", T.IntegerType()),
+                           T.StructField("triangle_id", T.IntegerType()), T.StructField("distance", T.DoubleType())])
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, SAMPLES_AT_ONCE):
+                block = batch.slice(at, SAMPLES_AT_ONCE)
+                x, y, z = (block.column(c).to_numpy(zero_copy_only=False)[:, None] - v for c, v in zip(("dx", "dy", "dz"), corners, strict=True))
+                distance = np.round(np.sqrt(x * x + y * y + z * z), DISTANCE_DECIMALS)
+                size = np.minimum(block.column("size").to_numpy(), 2 * len(triangle))
+                sample = np.repeat(np.arange(len(size)), size)
+                rank = np.arange(len(sample)) - np.repeat(np.cumsum(size) - size, size)
+                cell = np.argsort(distance, axis=1, kind="stable")[sample, rank // 2]
+                yield pa.RecordBatch.from_arrays([
+                    *(block.column(k).take(pa.array(sample)) for k in keys), pa.array(rank + 1, pa.int32()),
+                    pa.array(triangle[cell] + rank % 2, pa.int32()), pa.array(distance[sample, cell])], names=schema.names)
+
+    # A sample is a short row with much work, so its number of partitions isn't left to their size.
+    spread = samples.where(F.col("size") > 0).repartition(samples.sparkSession.sparkContext.defaultParallelism, *keys)
+    return spread.select(*keys, "dx", "dy", "dz", "size").mapInArrow(nearest, schema)

@@ -300,19 +300,20 @@ def zone_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surface_hit_map(spark: SparkSession, data_dir: str, resolution: int = 60) -> DataFrame:
     """Where the fruit was hit: collisions for each triangle of its surface, and the hardest of them."""
-    keys = ["recording_id", "event"]
-    hits = collisions(zoned_rows(_recordings(spark, data_dir))).checkpoint()
+    hits = collisions(zoned_rows(_recordings(spark, data_dir))).where("recording_id is not null")
     size = F.floor(F.lit(1000.0) * F.least("peak_magnitude", F.lit(M.CRITICAL_G)) / F.lit(M.CRITICAL_G)).cast("int")
+    keys = ["recording_id", "event", "peak_magnitude"]
     samples = hits.select(*keys, *[F.col(f"dir_{a}").alias(f"d{a}") for a in "xyz"], size.alias("size"))
-    covered = patch_of(samples, sphere_mesh(spark, resolution), keys, resolution).join(hits.select(*keys, "peak_magnitude"), keys)
-    return covered.groupBy("recording_id", "triangle_id").agg(
+    covered = patch_of(samples, sphere_mesh(spark, resolution), keys).select("recording_id", "triangle_id", "peak_magnitude")
+    # Dealt out first: few tasks make the triangles, and none could count all of theirs in bounded memory.
+    return covered.repartition("recording_id", "triangle_id").groupBy("recording_id", "triangle_id").agg(
         F.count(F.lit(1)).alias("hits"), F.max("peak_magnitude").alias("peak_magnitude"))
 
 
 def contact_patch(spark: SparkSession, data_dir: str, resolution: int = 60) -> DataFrame:
     """Sphere triangles covering the hardest hit of each recording."""
     samples = hardest_samples(_recordings(spark, data_dir))
-    return patch_of(samples, sphere_mesh(spark, resolution), resolution=resolution)
+    return patch_of(samples, sphere_mesh(spark, resolution))
 
 
 # ---- reference SQL (DuckDB) stating what some of these jobs return --------------

@@ -50,3 +50,13 @@ def test_contact_patch_matches_brute_force(spark, direction, size):
 def test_zero_severity_has_no_patch(spark):
     samples = spark.createDataFrame([(1, 0.0, 0.0, 1.0, 0)], "recording_id long, dx double, dy double, dz double, size int")
     assert S.contact_patch(samples, S.sphere_mesh(spark)).count() == 0
+
+
+def test_patches_are_found_without_sorting_all_triangles(spark):
+    samples = spark.range(300).selectExpr("id recording_id", "0.6D dx", "0D dy", "0.8D dz", "cast(id % 3 as int) size")
+    patches = S.contact_patch(samples, S.sphere_mesh(spark))
+    plan = patches._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "Sort" not in plan  # these would hold the triangles of every sample in a task
+    nearest = _brute_patch((0.6, 0.0, 0.8), 2)
+    assert sorted(map(tuple, patches.select("recording_id", "rank", "triangle_id").collect())) == [
+        (k, n + 1, nearest[n]) for k in range(300) for n in range(k % 3)]
