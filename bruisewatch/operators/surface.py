@@ -47,7 +47,11 @@ def hardest_samples(recordings: DataFrame, keys=("recording_id",), critical: flo
     unit direction and patch size ``floor(severity * patch_scale)``."""
     keys = list(keys)
     valid = recordings.where(F.col(ACCEL[0]).isNotNull() & F.col(ACCEL[1]).isNotNull()
-                             & F.col(ACCEL[2]).isNotNull())
+                             & F.col(ACCEL[2]).isNotNull()).withColumn("_g", accel_magnitude_g())
+    # Whole readings can only be compared in sorted order, so all but those of the greatest magnitude go first.
+    top = valid.groupBy(*[F.col(k).alias(f"_top_{k}") for k in keys]).agg(F.max("_g").alias("_top"))
+    same = [F.col(k).eqNullSafe(F.col(f"_top_{k}")) for k in keys]
+    valid = valid.join(F.broadcast(top), [*same, F.col("_g") == F.col("_top")], "left_semi")
     rank = F.struct(accel_magnitude_g().alias("m"), (-epoch_micros("_time")).alias("t"),
                     (-F.col("packet_id")).alias("p"))
     best = valid.groupBy(*keys).agg(F.max_by(F.struct(*ACCEL, accel_magnitude_g().alias("m")), rank)

@@ -60,3 +60,12 @@ def test_patches_are_found_without_sorting_all_triangles(spark):
     nearest = _brute_patch((0.6, 0.0, 0.8), 2)
     assert sorted(map(tuple, patches.select("recording_id", "rank", "triangle_id").collect())) == [
         (k, n + 1, nearest[n]) for k in range(300) for n in range(k % 3)]
+
+
+def test_only_the_strongest_readings_are_sorted(spark):
+    rows = [(k, f"2024-03-01 08:00:0{n}", n, 0.0, 0.0, 4096.0 * g) for k in (1, None) for n, g in enumerate([1, -3, 3, 2])]
+    readings = spark.createDataFrame(rows, "recording_id long, _time string, packet_id long, accel_x double, accel_y double, accel_z double")
+    found = S.hardest_samples(readings.withColumn("_time", F.col("_time").cast("timestamp_ntz")))
+    assert {tuple(r) for r in found.collect()} == {(1, 0.0, 0.0, -1.0, 750), (None, 0.0, 0.0, -1.0, 750)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("max_by") < plan.index("LeftSemi")
