@@ -4,7 +4,8 @@ Candidates come as clusters: all similar pairs lie inside one. A cluster is sear
 cells of bounded size. In each, an inverted index answers which sets share enough
 shingles with a given one (a T-occurrence search): the few longest lists are put aside,
 the short ones are merged, and what occurs often enough there is looked up in the long
-ones by binary search (DivideSkip).
+ones by binary search (DivideSkip). Where the sets of a cell are few or share most of
+their shingles, bitmaps of them are compared instead, which gives the same sets.
 """
 
 from __future__ import annotations
@@ -25,6 +26,14 @@ from bruisewatch.llm.text_arrays import laid_out
 CELL_SHINGLES = 1 << 17
 #: The cost of a lookup in a long list against that of merging it.
 SKIP_WEIGHT = 0.003
+#: Bits in the bitmaps of one cell. Comparing a set with this many takes as long as looking it up in an index.
+BITS = 1 << 24
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The values in ascending order, each once; for short arrays much sooner than ``np.unique``."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])[: len(values)]]
 
 
 class Index:
@@ -68,9 +77,41 @@ class Index:
         return others[100 * shared >= percent * (size + self.sizes[others] - shared)].tolist()
 
 
+class Bitmaps:
+    """Sets of 64-bit shingles as rows of bits, one for each shingle of all: quick for few sets, or those that share most."""
+
+    def __init__(self, sets: list[np.ndarray], shingles: np.ndarray) -> None:
+        self.sizes = np.array([len(s) for s in sets], dtype=np.int64)
+        self.shingles = shingles
+        self.rows = np.stack([self._row(np.searchsorted(shingles, s)) for s in sets])
+
+    def _row(self, at: np.ndarray) -> np.ndarray:
+        row = np.zeros(-(-len(self.shingles) // 64) * 64, dtype=bool)
+        row[at] = True
+        return np.packbits(row).view(np.uint64)
+
+    def similar(self, shingles: np.ndarray, percent: int, skip: Callable[[int], bool]) -> list[int]:
+        """The sets whose similarity to this one is at least ``percent``, but for those to ``skip``."""
+        size = len(shingles)
+        at = np.minimum(np.searchsorted(self.shingles, shingles), len(self.shingles) - 1)
+        at = at[self.shingles[at] == shingles]
+        if 100 * len(at) < percent * size:
+            return []
+        others = np.flatnonzero(percent * np.maximum(size, self.sizes) <= 100 * np.minimum(size, self.sizes))
+        shared = np.bitwise_count(self.rows[others] & self._row(at)).sum(axis=1, dtype=np.int64)
+        others = others[100 * shared >= percent * (size + self.sizes[others] - shared)]
+        return [other for other in others.tolist() if not skip(other)]
+
+
+def searchable(sets: list[np.ndarray]) -> Index | Bitmaps:
+    """The sets in the form that is searched sooner."""
+    shingles = distinct(np.concatenate(sets))
+    return Bitmaps(sets, shingles) if len(sets) * len(shingles) <= BITS else Index(sets)
+
+
 def _search_cell(ids: np.ndarray, sets: list[np.ndarray], asked: Iterator[tuple[int, np.ndarray]], percent: int) -> list[tuple[int, int]]:
     """Links that connect all similar sets of a cell, and those that are asked with them."""
-    index = Index(sets)
+    index = searchable(sets)
     root = list(range(len(sets)))
 
     def top(k: int) -> int:
@@ -120,7 +161,7 @@ def link_clusters(members: DataFrame, percent: int, shingles: Callable[[pa.Array
                     hashes, offsets = shingles(part.column("text"))
                     keys = zip(part.column("cluster").to_pylist(), part.column("cell").to_pylist(), strict=True)
                     for k, (key, asks, number) in enumerate(zip(keys, part.column("asks").to_pylist(), part.column("id").to_pylist(), strict=True)):
-                        yield key, asks, number, np.unique(hashes[offsets[k] : offsets[k + 1]])
+                        yield key, asks, number, distinct(hashes[offsets[k] : offsets[k + 1]])
 
         out: list[tuple[int, int]] = []
         for _, cell in groupby(rows(), key=lambda row: row[0]):

@@ -21,6 +21,7 @@ from bruisewatch.llm import (
     near_documents,
     neighbours,
     packing,
+    similar_sets,
     tokens,
     toxicity,
     url_rules,
@@ -184,6 +185,20 @@ def test_similar_sets_share_one_of_few_signatures(percent):
         assert (owner == 0).sum() <= 2 * (1 + size * (100 - percent) * (100 + percent) // (percent * (100 + percent)))
 
 
+@pytest.mark.parametrize("percent", [60, 80, 90])
+def test_bitmaps_and_index_find_the_same_sets(percent):
+    rng = np.random.default_rng(percent)
+    first = rng.integers(0, 1 << 63, 120, dtype=np.uint64)
+    sets = [np.unique(np.concatenate([first[rng.random(120) < share], rng.integers(0, 1 << 63, more, dtype=np.uint64)]))
+            for share, more in zip(rng.uniform(0.6, 1, 80), rng.integers(1, 20, 80), strict=True)]
+    index, bitmaps = similar_sets.Index(sets), similar_sets.Bitmaps(sets, np.unique(np.concatenate(sets)))
+    for asked in [*sets, first, first[:1], rng.integers(0, 1 << 63, 9, dtype=np.uint64)]:
+        mine, sizes = set(asked.tolist()), [len(set(asked.tolist()) | set(s.tolist())) for s in sets]
+        want = [k for k, s in enumerate(sets) if k % 7 and 100 * len(mine & set(s.tolist())) >= percent * sizes[k]]
+        assert sorted(index.similar(np.unique(asked), percent, lambda k: k % 7 == 0)) == want
+        assert bitmaps.similar(np.unique(asked), percent, lambda k: k % 7 == 0) == want
+
+
 def test_texts_that_share_an_id_are_linked_apart(spark):
     a, b = prose(1), prose(2)
     rows = [(3, a + " ka"), (5, a), (5, b), (7, b + " lo")]
@@ -218,6 +233,20 @@ def test_a_changed_character_keeps_lines_similar(spark):
     assert {r.doc_id for r in fuzzy_lines.repeated_lines(documents(spark, lines.items())).collect()} == want
 
 
+@pytest.mark.parametrize("compared", [50, 1 << 15])
+def test_only_alike_lines_of_a_crowded_key_are_linked(spark, compared):
+    rng = np.random.default_rng(3)
+    sketches = rng.integers(-(1 << 63), 1 << 63, (400, 2))
+    for k in range(0, 300, 3):  # two that look like the one before, the second only by way of the first
+        sketches[k + 1] = sketches[k] ^ [(1 << 20) - 1, 0]
+        sketches[k + 2] = sketches[k + 1] ^ [0, (1 << 20) - 1]
+    rows = [(key, k, *sketches[k].tolist()) for key, members in ((7, range(380)), (8, range(0, 30, 2)), (9, range(370, 400))) for k in members]
+    keyed = spark.createDataFrame(rows + rows[:100], "key long, id long, sketch long, sketch_rest long")
+    got = {r.id: r.component for r in components.connected_components(fuzzy_lines.alike_lines(keyed, compared)).collect()}
+    assert got == {k: k - k % 3 for k in range(300)}
+    assert fuzzy_lines.alike_lines(keyed.limit(0), compared).count() == 0
+
+
 def test_short_lines_repeat_equal_ones(spark):
     texts = {1: "Menu\n\n目次\nOK\n \nab", 2: "menu\n\n目次\n \nabc", 3: "目次\nOk\n", 4: "目", 5: "x"}
     got = fuzzy_lines.repeated_lines(documents(spark, texts.items())).collect()
