@@ -30,8 +30,10 @@ from bruisewatch.llm.tokens import END_OF_TEXT, encode, encoding
 
 #: Characters in a range of a long text; shorter texts are encoded whole.
 RANGE = 1 << 15
-#: Text that is encoded and looked up together.
+#: Text whose links are looked up together.
 BLOCK_BYTES = 1 << 20
+#: Text of a block that is encoded at once: its arrays take about a hundred times this room.
+PART_BYTES = 1 << 18
 #: Fragments that one step joins.
 FAN = 16
 #: How sentencepiece writes a blank.
@@ -88,7 +90,8 @@ class Tokens:
 
     def links(self) -> tuple[np.ndarray, np.ndarray]:
         """Overlapping tokens, as ``a << 32 | b``, and the byte at which each overlap ends."""
-        ends = np.union1d(self.a_ends, self.b_ends)
+        ends = np.sort(np.concatenate([self.a_ends, self.b_ends]), kind="stable")  # merges two rising lists
+        ends = ends[np.diff(ends, prepend=-1) > 0]
         return self.a[np.searchsorted(self.a_ends, ends)] << 32 | self.b[np.searchsorted(self.b_ends, ends)], ends
 
     def written(self, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -200,6 +203,11 @@ def _fragment(a_text: str, b_text: str, a_start: int, b_start: int, ranks: bytes
     return Fragment.of(Tokens(a, a_start + np.cumsum(sizes[a]), b, b_start + np.cumsum(vocabulary.sizes[b])), exact)
 
 
+def _sum(table: pa.Table) -> Fragment:
+    """The fragments of a text's neighbouring parts as one."""
+    return reduce(lambda x, y: x + y, (pickle.loads(f.as_py()) for f in table.sort_by("part").column("fragment")))
+
+
 ALIGNED = T.StructType([
     *[T.StructField(n, T.LongType()) for n in ("n_a", "n_b", "n_groups", "n_links")], T.StructField("groups", T.BinaryType()),
     T.StructField("block", T.LongType()), T.StructField("steps", T.ArrayType(T.IntegerType())),
@@ -225,8 +233,8 @@ def _looked_up(links: np.ndarray, borders: np.ndarray) -> list[pa.Array]:
     return [pa.array(np.full(texts, uuid.uuid4().int >> 65, dtype=np.int64)), *found]
 
 
-def _whole_texts(texts: pa.Array, ranks: bytes, model: bytes) -> list[pa.Array]:
-    """Aligns a block of texts at once: the end of each is a common end."""
+def _whole_texts(texts: pa.Array, ranks: bytes, model: bytes) -> tuple[list[pa.Array], np.ndarray]:
+    """Aligns some texts at once, as the end of each is a common end: numbers and groups of each text, and all links."""
     vocabulary = pieces(model)
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     listed = [t if t and BLANK not in t else "" for t in texts.to_pylist()]
@@ -258,8 +266,14 @@ def _whole_texts(texts: pa.Array, ranks: bytes, model: bytes) -> list[pa.Array]:
     borders = np.searchsorted(ends, offsets, side="right")
     # The last group's sign is left out: the next text's groups begin after it.
     groups = [text[s : max(e - 1, s)].tobytes() for s, e in zip(written[:-1], written[1:], strict=True)]
-    return [*(pa.array(c, pa.int64()) for c in (a_counts, b_counts, np.diff(at), np.diff(borders))),
-            pa.array(groups, pa.binary()), *_looked_up(links, borders)]
+    return [*(pa.array(c, pa.int64()) for c in (a_counts, b_counts, np.diff(at), np.diff(borders))), pa.array(groups, pa.binary())], links
+
+
+def _block(block: pa.RecordBatch, ranks: bytes, model: bytes) -> list[pa.Array]:
+    """Aligns a block of texts part by part and looks up the links of all."""
+    made, links = zip(*(_whole_texts(part.column("text"), ranks, model) for part in blocks(block, "text", PART_BYTES)), strict=True)
+    columns = [pa.concat_arrays(c) for c in zip(*made, strict=True)]
+    return [*columns, *_looked_up(np.concatenate(links), np.concatenate([[0], np.cumsum(columns[3].to_numpy())]))]
 
 
 def align_tokens(documents: DataFrame, ranks: bytes, model: bytes, text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -282,7 +296,7 @@ def align_tokens(documents: DataFrame, ranks: bytes, model: bytes, text: str = "
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch, "text", BLOCK_BYTES):
-                made = pa.StructArray.from_arrays(_whole_texts(block.column("text"), ranks, model), names=ALIGNED.names)
+                made = pa.StructArray.from_arrays(_block(block, ranks, model), names=ALIGNED.names)
                 yield pa.RecordBatch.from_arrays([block.column("kept"), made], names=schema.names)
 
     def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -293,26 +307,21 @@ def align_tokens(documents: DataFrame, ranks: bytes, model: bytes, text: str = "
 
     def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = [pickle.dumps(_fragment(*row, ranks, model)) for row in
-                    zip(*(batch.column(c).to_pylist() for c in ("a", "b", "a_start", "b_start")), strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("number"), batch.column("part"), pa.array(made, pa.binary())],
-                                             names=["number", "part", "fragment"])
+            for k in range(batch.num_rows):  # a fragment takes several times its text's room
+                made = pickle.dumps(_fragment(*(batch.column(c)[k].as_py() for c in ("a", "b", "a_start", "b_start")), ranks, model))
+                yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(k, 1) for c in ("number", "part")), pa.array([made], pa.binary())],
+                                                 names=["number", "part", "fragment"])
 
     def joined(key: tuple, table: pa.Table) -> pa.Table:
-        table = table.sort_by("part")
-        total = reduce(lambda x, y: x + y, (pickle.loads(f.as_py()) for f in table.column("fragment")))
-        return pa.table({"number": [key[0].as_py()], "part": [key[1].as_py()], "fragment": [pickle.dumps(total)]})
+        return pa.table({"number": [key[0].as_py()], "part": [key[1].as_py()], "fragment": [pickle.dumps(_sum(table))]})
 
-    def finished(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k, value in enumerate(batch.column("fragment").to_pylist()):
-                total = BEGINNING + pickle.loads(value)
-                if not total.exact:
-                    total = BEGINNING
-                made = [*(pa.array([n], pa.int64()) for n in (*total.sizes, total.groups, len(total.links))),
-                        pa.array([total.text[:-1]], pa.binary()), *_looked_up(total.links, np.array([0, len(total.links)]))]
-                yield pa.RecordBatch.from_arrays([batch.column("kept").slice(k, 1), pa.StructArray.from_arrays(made, names=ALIGNED.names)],
-                                                 names=schema.names)
+    def finished(key: tuple, table: pa.Table) -> pa.Table:
+        total = BEGINNING + _sum(table)
+        if not total.exact:
+            total = BEGINNING
+        made = [*(pa.array([n], pa.int64()) for n in (*total.sizes, total.groups, len(total.links))),
+                pa.array([total.text[:-1]], pa.binary()), *_looked_up(total.links, np.array([0, len(total.links)]))]
+        return pa.table({"number": [key[0].as_py()], "aligned": pa.StructArray.from_arrays(made, names=ALIGNED.names)})
 
     # The numbers tie the ranges of a text together, so they are fixed by a checkpoint.
     numbered = rows.where(long).withColumn("number", F.monotonically_increasing_id()).checkpoint()
@@ -320,11 +329,13 @@ def align_tokens(documents: DataFrame, ranks: bytes, model: bytes, text: str = "
            .repartition("number", "part"))
     parts = cut.mapInArrow(fragments, "number long, part long, fragment binary").checkpoint()
     left = parts.agg(F.max("part")).first()[0] or 0
-    while left:
+    while left >= FAN:
         parts = (parts.withColumn("next", F.floor(F.col("part") / FAN)).groupBy("number", "next")
                  .applyInArrow(joined, "number long, part long, fragment binary"))
         left //= FAN
-    long_ones = numbered.select("number", "kept").join(parts, "number").select("kept", "fragment").mapInArrow(finished, schema)
+    # The last step also finishes the texts: another one in the same task would take a second Python worker.
+    texts = parts.groupBy("number").applyInArrow(finished, T.StructType([parts.schema["number"], schema["aligned"]]))
+    long_ones = numbered.select("number", "kept").join(texts, "number").select("kept", "aligned")
     both = rows.where(~long).mapInArrow(whole, schema).unionByName(long_ones)
     return both.select(*[F.col("kept")[c].alias(c) for c in keep], "aligned")
 

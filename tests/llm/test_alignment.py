@@ -2,9 +2,11 @@
 
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -97,5 +99,22 @@ def test_fragments_compose_in_any_order(seed):
     assert sorted(joined.links) == sorted(direct.links) == sorted(whole.links()[0])
 
 
+def test_a_block_is_encoded_in_small_parts(monkeypatch):
+    made_up = pa.array([None, "", *(prose(k, 300) for k in range(600))])
+    block = pa.RecordBatch.from_arrays([made_up], names=["text"])
+    vocabularies = jobs.vocabulary(), jobs.vocabulary(name="piece_bpe_32k.model")
+    in_parts = alignment._block(block, *vocabularies)  # loads the vocabularies, which are not to be counted
+    tracemalloc.start()
+    alignment._block(block, *vocabularies)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60 * block.nbytes
+
+    monkeypatch.setattr(alignment, "PART_BYTES", 2 * block.nbytes)
+    at_once = alignment._block(block, *vocabularies)
+    number = alignment.ALIGNED.names.index("block")  # drawn anew for each block
+    assert [a.equals(b) for k, (a, b) in enumerate(zip(in_parts, at_once, strict=True)) if k != number] == [True] * 9
+
+
 def test_no_documents(spark, tmp_path):
     assert found_rows(spark, [], str(tmp_path / "made")) == {}
